@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.plans.base import FundTables
-from fundspark.plans.sql_views import CLEAN_DIVIDENDS, CLEAN_SCORES, CLEAN_SECURITIES, NORMALIZED_TICKER, with_views
+from fundspark.plans.sql_views import CLEAN_DIVIDENDS, CLEAN_PRICES, CLEAN_SCORES, CLEAN_SECURITIES, NORMALIZED_TICKER, with_views
 from fundspark.sources.files import write_result
 
 
@@ -72,15 +72,7 @@ DIVIDENDS_INGEST_SQL = with_views(CLEAN_DIVIDENDS) + "SELECT * FROM clean_divide
 
 SECURITIES_INGEST_SQL = with_views(CLEAN_SECURITIES) + "SELECT * FROM clean_securities"
 
-PRICES_INGEST_SQL = f"""
-SELECT ticker, trade_date, open, high, low, close, adj_close, volume, loaded_at
-FROM (SELECT {NORMALIZED_TICKER} AS ticker, trade_date, open, high, low, close, adj_close, volume, loaded_at,
-             row_number() OVER (PARTITION BY {NORMALIZED_TICKER}, trade_date
-               ORDER BY loaded_at DESC, adj_close DESC NULLS LAST, open DESC NULLS LAST,
-                        high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
-                        volume DESC NULLS LAST) AS rn
-      FROM prices) p
-WHERE rn = 1"""
+PRICES_INGEST_SQL = with_views(CLEAN_PRICES) + "SELECT * FROM clean_prices"
 
 HOLDINGS_INGEST_SQL = f"""
 SELECT portfolio_id, ticker, sum(value) AS value, CAST(count(*) AS INTEGER) AS n_lots

@@ -39,6 +39,17 @@ CLEAN_SECURITIES = f"""
 clean_securities AS (
   SELECT DISTINCT {NORMALIZED_TICKER} AS ticker, market_cap, sector, industry FROM securities)"""
 
+CLEAN_PRICES = f"""
+clean_prices AS (
+  SELECT ticker, trade_date, open, high, low, close, adj_close, volume, loaded_at
+  FROM (SELECT {NORMALIZED_TICKER} AS ticker, trade_date, open, high, low, close, adj_close, volume, loaded_at,
+               row_number() OVER (PARTITION BY {NORMALIZED_TICKER}, trade_date
+                 ORDER BY loaded_at DESC, adj_close DESC NULLS LAST, open DESC NULLS LAST,
+                          high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST,
+                          volume DESC NULLS LAST) AS rn
+        FROM prices) p
+  WHERE rn = 1)"""
+
 DECAYED = """
 latest AS (SELECT max(as_of) AS latest FROM clean_scores),
 weighted AS (
