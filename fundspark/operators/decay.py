@@ -26,20 +26,33 @@ def decay_weights(scores: DataFrame, date_col: str = "as_of", rate: float = DEFA
     )
 
 
+# Weighted sums are accumulated as exact decimals: a floating-point sum
+# depends on the order in which partial sums meet after the shuffle, and the
+# growth label compares these means with a quantile of themselves, so every
+# recomputation (another branch of the plan, a retried task) must give
+# bit-identical values.
+EXACT_SUM = "decimal(38,18)"
+
+
+def exact_sum(c):
+    return F.sum(c.cast(EXACT_SUM)).cast("double")
+
+
 def decayed_means(weighted: DataFrame, key: str = "ticker", metrics: Sequence[str] = DECAYED_METRICS) -> DataFrame:
     """Weighted mean per key; a metric with any missing value is missing.
 
     ``sum`` skips nulls and would silently re-weight the rest, so each mean
     is guarded by ``count(x) == count(*)``.  One partial aggregation per task,
-    one shuffle by key.
+    one shuffle by key; the sums are exact, so the result does not depend on
+    partitioning or retries.
     """
     aggs = []
     for m in metrics:
         aggs += [
-            F.sum(F.col("weight") * F.col(m)).alias(f"_swx_{m}"),
+            exact_sum(F.col("weight") * F.col(m)).alias(f"_swx_{m}"),
             F.count(m).alias(f"_n_{m}"),
         ]
-    grouped = weighted.groupBy(key).agg(F.sum("weight").alias("_sw"), F.count(F.lit(1)).alias("n_rows"), *aggs)
+    grouped = weighted.groupBy(key).agg(exact_sum(F.col("weight")).alias("_sw"), F.count(F.lit(1)).alias("n_rows"), *aggs)
     return grouped.select(
         key,
         *[

@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.operators import cleaning
 from fundspark.operators.decay import decayed_fund_metrics
-from fundspark.session import materialize
 from fundspark.sources.tables import read_table
 
 
 class FundTables:
     """Lazily built clean views over ``tables_dir``.
 
-    Nothing is computed until a job runs an action, except ``decayed``,
-    which is materialized once: thresholds and the comparisons against them
-    must read bit-identical values.
+    Nothing is computed until a job runs an action.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -57,4 +54,4 @@ class FundTables:
 
     @cached_property
     def decayed(self) -> DataFrame:
-        return materialize(decayed_fund_metrics(self.scores))
+        return decayed_fund_metrics(self.scores)

@@ -135,3 +135,11 @@ SEGMENT_RECOMMENDATIONS_TOP_K_SQL = (
 FIRST_PAYMENT_PER_FUND_SQL = with_views(CLEAN_DIVIDENDS) + """
 SELECT ticker, div_id, amount, ex_date, pay_freq FROM clean_dividends
 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY div_id) = 1"""
+
+
+def labelled_payment_rows(t: FundTables) -> DataFrame:
+    """Labelled rows (one per payment and matching security row) with the
+    fund's segment: the rows the segment classifier learns from."""
+    segments = fund_segments(t).select("ticker", F.col("segment").cast("int").alias("segment"))
+    rows = seg.training_rows(t.dividends, t.decayed).join(t.securities.select("ticker", "market_cap"), "ticker")
+    return rows.join(segments, "ticker")

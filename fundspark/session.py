@@ -19,6 +19,7 @@ def local_session(cores: int | str = "*", partitions: int = 8, app: str = "funds
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("FUNDSPARK_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
