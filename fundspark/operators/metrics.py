@@ -8,6 +8,8 @@ rows that each stand for several labelled rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +29,15 @@ def regression_metrics(df: DataFrame, actual: str = "actual", predicted: str = "
     ).withColumn("rmse", F.sqrt("mse"))
 
 
-def confusion_counts(df: DataFrame, actual: str, predicted: str, weight: str | None = None) -> DataFrame:
-    """One row: tp, fp, fn, tn and n_rows for class 1."""
+def confusion_counts(df: DataFrame, actual: str, predicted: str, weight: str | None = None,
+                     group_by: Sequence[str] = ()) -> DataFrame:
+    """tp, fp, fn, tn and n_rows for class 1 (one row, or one per group)."""
     a, p, w = F.col(actual), F.col(predicted), _w(weight)
 
     def cnt(cond: Column) -> Column:
         return F.coalesce(F.sum(F.when(cond, w).otherwise(0)), F.lit(0)).cast("long")
 
-    return df.agg(
+    return df.groupBy(*group_by).agg(
         cnt(F.lit(True)).alias("n_rows"),
         cnt((a == 1) & (p == 1)).alias("tp"),
         cnt((a == 0) & (p == 1)).alias("fp"),
@@ -49,11 +52,11 @@ def f1_of_class1(tp: Column, fp: Column, fn: Column) -> Column:
 
 
 def binary_metrics(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
-                   weight: str | None = None) -> DataFrame:
+                   weight: str | None = None, group_by: Sequence[str] = ()) -> DataFrame:
     """n_rows, confusion counts, accuracy and F1 of class 1 (accuracy 1 on no rows)."""
-    c = confusion_counts(df, actual, predicted, weight)
+    c = confusion_counts(df, actual, predicted, weight, group_by)
     return c.select(
-        "n_rows", "tp", "fp", "fn", "tn",
+        *group_by, "n_rows", "tp", "fp", "fn", "tn",
         F.coalesce(F.try_divide(F.col("tp") + F.col("tn"), F.col("n_rows")).cast("double"), F.lit(1.0)).alias("accuracy"),
         f1_of_class1(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"),
     )
