@@ -13,6 +13,7 @@ from fundspark.operators.cleaning import SCORE_METRICS, nan_to_null
 from fundspark.operators.decay import DECAYED_METRICS, DEFAULT_RATE
 from fundspark.functions.dates import parse_compact_date
 from fundspark.session import work_path
+from fundspark.plans.ingest import PRICES_INGEST_SQL
 from fundspark.streaming.common import read_loads, read_table_state, run_available, table_exists, upsert
 
 DECAY_ANCHOR = "2000-01-01"
@@ -189,3 +190,7 @@ def headlines_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
          .option("checkpointLocation", f"{out}/_progress").trigger(availableNow=True).start(f"{out}/headlines"))
     run_available(q)
     return spark.read.parquet(f"{out}/headlines")
+
+
+# The final table equals the batch merge restricted to these columns.
+PRICES_STREAM_UPSERT_SQL = "SELECT ticker, trade_date, adj_close, loaded_at FROM (" + PRICES_INGEST_SQL + ") p"
