@@ -30,7 +30,9 @@ def fixed2(c: Column | str) -> Column:
 
     Rounds half up on the decimal value, so 0.125 prints as 0.13.
     """
-    return F.format_string("%.2f", F.round(_col(c).cast("double"), 2))
+    x = _col(c).cast("double")
+    # format_string would print a null argument as text, so nulls stay null here.
+    return F.when(x.isNotNull(), F.format_string("%.2f", F.round(x, 2)))
 
 
 def fixed2_or_empty(c: Column | str) -> Column:
