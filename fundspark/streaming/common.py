@@ -49,6 +49,8 @@ def upsert(batch: DataFrame, table_path: str, key: Sequence[str],
            reduce: Callable[[DataFrame], DataFrame], buckets: int = UPSERT_BUCKETS) -> None:
     """Merge ``batch`` into a Parquet table bucketed by a hash of ``key``.
 
+    ``batch`` must already carry normalized keys: the key picks the bucket.
+
     Only the buckets the batch touches are read, merged with ``reduce``
     (which must keep one row per key and be idempotent: merging a row twice
     changes nothing) and overwritten in place by dynamic partition

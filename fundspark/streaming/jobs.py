@@ -22,18 +22,20 @@ DECAY_ANCHOR = "2000-01-01"
 # --- prices -----------------------------------------------------------------
 
 def _merge_bars(df: DataFrame) -> DataFrame:
-    return cleaning.latest_bars(df.withColumn("ticker", normalize_ticker("ticker")))
+    return cleaning.latest_bars(df)
 
 
 def price_batch_writer(prices_path: str, returns_path: str | None = None):
     """foreachBatch function: upsert bars, then recompute touched tickers' returns."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, prices_path, ["ticker"], _merge_bars)
+        # Keys are normalized before they choose a bucket.
+        bars = batch.withColumn("ticker", normalize_ticker("ticker"))
+        upsert(bars, prices_path, ["ticker"], _merge_bars)
         if returns_path is None:
             return
         spark = batch.sparkSession
-        touched = batch.select(normalize_ticker("ticker").alias("ticker")).distinct()
+        touched = bars.select("ticker").distinct()
         bars = read_table_state(spark, prices_path).join(F.broadcast(touched), "ticker", "left_semi")
         upsert(ts.daily_returns(bars), returns_path, ["ticker"], _keep_new_returns)
 
