@@ -47,7 +47,7 @@ def fit_and_score(train: DataFrame, rows: DataFrame, **forest) -> tuple[DataFram
     Missing features of scored rows are filled with the training means
     (learned inside the pipeline), so every labelled row gets a prediction.
     """
-    complete_train = train.where(trees.complete(train, SEGMENT_FEATURES))
+    complete_train = trees.canonical_layout(train.where(trees.complete(train, SEGMENT_FEATURES)), ["div_id", "ticker"])
     if complete_train.isEmpty():
         log.warning("segment classifier: no complete training rows; predictions are null")
         return rows.withColumn("probability", F.lit(None).cast("double")).withColumn(
