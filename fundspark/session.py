@@ -62,3 +62,35 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``fundspark`` importable by Python workers (once per application).
+
+    Jobs that run Python on executors (batch generation, the sequence model)
+    call this.  When the package is installed on the cluster it is a no-op in
+    effect; otherwise the package is zipped and added with ``addPyFile``
+    (through the shared checkpoint folder on a cluster).
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import fundspark
+
+    pkg_dir = os.path.dirname(os.path.abspath(fundspark.__file__))
+    staging = tempfile.mkdtemp(prefix="fundspark-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "fundspark"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="fundspark")
+    if not sc.master.startswith("local"):
+        target = f"{checkpoint_root(spark).rstrip('/')}/fundspark-{uuid.uuid4().hex}.zip"
+        jvm = sc._jvm
+        dst = jvm.org.apache.hadoop.fs.Path(target)
+        dst.getFileSystem(sc._jsc.hadoopConfiguration()).copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), dst)
+        archive = target
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
