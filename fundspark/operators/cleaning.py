@@ -133,8 +133,17 @@ def clean_holdings(raw: DataFrame) -> DataFrame:
 
     Exact repeated lots (double loads) count once; the remaining lots are
     summed.  ``value`` is null when every lot value is null; zero is kept.
+
+    Lots are hash-partitioned by portfolio once: the dedup, the per-position
+    sum and every later per-portfolio step (weights, daily series, figures)
+    run on that partitioning without another shuffle.  Portfolio ids are
+    spread evenly even when one ticker is in a third of all lots.
     """
-    lots = raw.select("portfolio_id", normalize_ticker("ticker").alias("ticker"), "value").distinct()
+    lots = (
+        raw.select("portfolio_id", normalize_ticker("ticker").alias("ticker"), "value")
+        .repartition("portfolio_id")
+        .distinct()
+    )
     return lots.groupBy("portfolio_id", "ticker").agg(
         F.sum("value").alias("value"), F.count(F.lit(1)).cast("int").alias("n_lots")
     )

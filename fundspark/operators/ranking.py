@@ -36,7 +36,9 @@ def ordered_position(
     reproducible results.
     """
     keys = [F.col(p).asc_nulls_first() for p in partition_by] + [_sort_key(o) for o in order]
-    w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    if weight is None:
+        return _row_position(df, keys, partition_by, out)
+    w = F.col(weight).cast("long")
     sliced = df.repartitionByRange(*keys).withColumn(_PID, F.spark_partition_id()).withColumn("_pw", w)
     local = Window.partitionBy(_PID, *partition_by).orderBy(*[_sort_key(o) for o in order])
     numbered = sliced.withColumn(
@@ -59,6 +61,35 @@ def ordered_position(
     )
 
 
+def _row_position(df: DataFrame, keys: list[Column], partition_by: Sequence[str], out: str) -> DataFrame:
+    """Unweighted positions: after the range shuffle each task sorts its slice
+    and numbers it with a per-partition row id; a small table of per-slice
+    first ids and counts turns local numbers into positions.  One shuffle of
+    the data (plus the sampling pass that sets the ranges)."""
+    sliced = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn("_rid", F.monotonically_increasing_id())
+    )
+    totals = sliced.groupBy(*partition_by, _PID).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    offsets = totals.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(*partition_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).drop("_n")
+    # One row per (group, slice): bounded by groups x partitions.
+    return (
+        sliced.join(F.broadcast(offsets), [*partition_by, _PID])
+        .withColumn(out, F.col("_offset") + F.col("_rid") - F.col("_first"))
+        .drop(_PID, "_rid", "_first", "_offset")
+    )
+
+
 def rank_within(df: DataFrame, order: Sequence[Column | str], partition_by: Sequence[str] = (),
                 out: str = "rank") -> DataFrame:
     """Row number (1-based, no ties) within ``partition_by`` by ``order``."""

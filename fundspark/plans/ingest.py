@@ -78,3 +78,24 @@ HOLDINGS_INGEST_SQL = f"""
 SELECT portfolio_id, ticker, sum(value) AS value, CAST(count(*) AS INTEGER) AS n_lots
 FROM (SELECT DISTINCT portfolio_id, {NORMALIZED_TICKER} AS ticker, value FROM holdings) lots
 GROUP BY portfolio_id, ticker"""
+
+
+def fund_scores_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw snapshot rows set aside because ``as_of`` is not a valid date."""
+    return FundTables(spark, tables_dir).scores_cleaned.quarantine
+
+
+def dividends_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw dividend rows set aside because ``ex_date`` is not a valid date."""
+    return FundTables(spark, tables_dir).dividends_cleaned.quarantine
+
+
+FUND_SCORES_QUARANTINE_SQL = """
+SELECT DISTINCT * FROM fund_scores
+WHERE NOT coalesce(regexp_full_match(as_of, '[0-9]{8}')
+                   AND strftime(try_strptime(as_of, '%Y%m%d'), '%Y%m%d') = as_of, false)"""
+
+DIVIDENDS_QUARANTINE_SQL = """
+SELECT * FROM dividends
+WHERE NOT coalesce(regexp_full_match(ex_date, '[0-9]{8}')
+                   AND strftime(try_strptime(ex_date, '%Y%m%d'), '%Y%m%d') = ex_date, false)"""
