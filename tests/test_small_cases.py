@@ -295,3 +295,22 @@ def test_payment_loaded_twice_keeps_smallest_id(spark):
     c = cleaning.clean_dividends(raw)
     assert sorted(r.div_id for r in c.clean.collect()) == [3, 9]
     assert [r.div_id for r in c.quarantine.collect()] == [12]
+
+
+def test_salted_join_equals_broadcast_join(spark):
+    from fundspark.operators import portfolio as pf
+
+    prices = cleaning.clean_prices(_prices_raw(spark, {"X": [100.0, 110.0, 99.0, 108.9], "Y": [50.0, 50.0, 55.0, 55.0],
+                                                       "Z": [10.0, None, 11.0, 12.0]}))
+    holdings = spark.createDataFrame(
+        [(p, t, float(v)) for p in range(40) for t, v in (("X", p + 1), ("Y", 2 * p + 1), ("Z", 3))],
+        "portfolio_id long, ticker string, value double")
+    grid = ts.calendar_returns(ts.in_range(prices, "2023-01-01", "2024-01-01"))
+    weights = pf.position_weights(cleaning.clean_holdings(holdings))
+    small = pf.series_moments(pf.portfolio_series(weights, grid)).orderBy("portfolio_id").collect()
+    salted = pf.series_moments(pf.portfolio_series(weights, grid, max_rows=0)).orderBy("portfolio_id").collect()
+    assert len(small) == 40
+    for a, b in zip(small, salted):
+        assert a.n_dates == b.n_dates
+        assert a.mean_series == pytest.approx(b.mean_series, rel=1e-12)
+        assert a.var_series == pytest.approx(b.var_series, rel=1e-9)
