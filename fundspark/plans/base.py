@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.operators import cleaning
 from fundspark.operators.decay import decayed_fund_metrics
+from fundspark.operators.segments import fund_level_rows
+from fundspark.session import materialize
 from fundspark.sources.tables import read_table
 
 
@@ -55,3 +57,11 @@ class FundTables:
     @cached_property
     def decayed(self) -> DataFrame:
         return decayed_fund_metrics(self.scores)
+
+    @cached_property
+    def fund_rows(self) -> DataFrame:
+        """One row per (paying fund, security row) with its decayed metrics,
+        ratio and payment count.  Small (funds, not payments) and read by
+        several passes (means, quantile, flags, ranks), so it is written once
+        to the checkpoint folder instead of being recomputed from the scans."""
+        return materialize(fund_level_rows(self.decayed, self.dividends, self.securities))

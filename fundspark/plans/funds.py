@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundspark.operators import segments as seg
@@ -29,7 +29,7 @@ def decayed_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fund_rows(t: FundTables) -> DataFrame:
-    return seg.fund_level_rows(t.decayed, t.dividends, t.securities)
+    return t.fund_rows
 
 
 def label_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,8 +55,6 @@ def segment_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("n_payments").alias("n_rows")
     )
     # At most two rows: a plain window is fine here.
-    from pyspark.sql import Window
-
     return counts.select(
         F.col("segment").cast("int").alias("segment"),
         "n_rows",
