@@ -141,3 +141,11 @@ def labelled_payment_rows(t: FundTables) -> DataFrame:
     segments = fund_segments(t).select("ticker", F.col("segment").cast("int").alias("segment"))
     rows = seg.training_rows(t.dividends, t.decayed).join(t.securities.select("ticker", "market_cap"), "ticker")
     return rows.join(segments, "ticker")
+
+
+def write_recommendations(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the ranked funds, one folder per preference (overwritten on rerun)."""
+    from fundspark.sources.files import write_result
+
+    return write_result(fund_recommendations(spark, tables_dir), f"{out_dir}/fund_recommendations",
+                        partition_by=["preference"])

@@ -99,3 +99,18 @@ DIVIDENDS_QUARANTINE_SQL = """
 SELECT * FROM dividends
 WHERE NOT coalesce(regexp_full_match(ex_date, '[0-9]{8}')
                    AND strftime(try_strptime(ex_date, '%Y%m%d'), '%Y%m%d') = ex_date, false)"""
+
+
+def ingest_price_loads(spark: SparkSession, loads_dir: str, out_dir: str, files_glob: str | None = None) -> str:
+    """Incremental batch ingest of price load files.
+
+    Runs the price stream with an available-now trigger: files already
+    processed are recorded in ``out_dir/_progress``, so a rerun (or a run
+    after a stop) merges only new loads and never applies one twice.  The
+    current table is ``out_dir/prices``.
+    """
+    from fundspark.streaming.common import run_available
+    from fundspark.streaming.jobs import start_prices_stream
+
+    run_available(start_prices_stream(spark, loads_dir, out_dir, files_glob, with_returns=False))
+    return f"{out_dir}/prices"

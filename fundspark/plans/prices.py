@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.text import normalize_ticker
@@ -98,9 +98,11 @@ def panel_frame(t: FundTables, universe: DataFrame, start: str | None, end: str
     """Returns of a universe on its shared calendar (dates where all have one)."""
     aligned = ts.calendar_returns(_bars_of(t, universe, start, end))
     size = universe.agg(F.count(F.lit(1)).alias("_size"))
-    counts = aligned.groupBy("trade_date").agg(F.count("ret").alias("_n"))
-    kept = counts.crossJoin(F.broadcast(size)).where(F.col("_n") == F.col("_size")).select("trade_date")
-    return aligned.join(kept, "trade_date").select("ticker", "trade_date", "ret")
+    # A date holds at most one row per universe ticker, so a per-date window
+    # is bounded by the universe size; it avoids computing the panel twice.
+    per_date = F.count("ret").over(Window.partitionBy("trade_date"))
+    counted = aligned.withColumn("_n", per_date).crossJoin(F.broadcast(size))
+    return counted.where(F.col("_n") == F.col("_size")).select("ticker", "trade_date", "ret")
 
 
 def panel_returns(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None,
@@ -297,3 +299,10 @@ MOMENTUM_FEATURES_SQL = _MOMENTUM + """
 SELECT ticker, trade_date, ret, z_10 AS mom_10, z_20 AS mom_20, z_30 AS mom_30,
        CAST(CASE WHEN ret > 0 THEN 1 ELSE 0 END AS INTEGER) AS label
 FROM z"""
+
+
+def write_momentum_features(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the direction-model feature table, partitioned by ticker."""
+    from fundspark.sources.files import write_result
+
+    return write_result(momentum_features(spark, tables_dir), f"{out_dir}/momentum_features", partition_by=["ticker"])

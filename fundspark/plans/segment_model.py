@@ -142,3 +142,10 @@ def segment_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         ])),
     )
     return balance.unionByName(holdout).unionByName(confusion).unionByName(report_rows).unionByName(cv_rows)
+
+
+def write_segment_model_report(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Write the long report table (overwritten on rerun)."""
+    from fundspark.sources.files import write_result
+
+    return write_result(segment_model_report(spark, tables_dir), f"{out_dir}/segment_model_report")

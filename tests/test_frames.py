@@ -42,3 +42,40 @@ def test_csv_round_trip_with_schema(spark, scratch):
     write_result(df.coalesce(1), f"{scratch}/x", fmt="csv")
     back = read_csv(spark, f"{scratch}/x", schema="ticker string, amount double")
     assert sorted(back.collect(), key=lambda r: r.ticker) == [("F1", 1.5), ("F2", None)]
+
+
+def test_writers_overwrite_on_rerun(spark, sf0001, scratch):
+    from fundspark.plans import briefs, funds, ingest
+
+    path = funds.write_recommendations(spark, sf0001, scratch)
+    funds.write_recommendations(spark, sf0001, scratch)
+    assert spark.read.parquet(path).count() == funds.fund_recommendations(spark, sf0001).count()
+    out = ingest.write_fund_scores(spark, sf0001, scratch)
+    ingest.write_fund_scores(spark, sf0001, scratch)
+    assert spark.read.parquet(out["clean"]).count() == ingest.fund_scores_ingest(spark, sf0001).count()
+    prompts = briefs.write_prompts(spark, sf0001, scratch)
+    assert spark.read.parquet(prompts["bodies"]).count() == spark.read.parquet(prompts["prompts"]).count()
+
+
+def test_refresh_table_equals_full_recompute(spark, sf0001, scratch):
+    from fundspark.operators.cleaning import clean_holdings, clean_prices
+    from fundspark.plans import portfolios
+    from fundspark.sources.tables import read_table
+
+    prices = read_table(spark, sf0001, "prices")
+    holdings = read_table(spark, sf0001, "holdings")
+    cut = F.lit("2023-06-01").cast("timestamp")
+    old_p, new_p = prices.where(F.col("loaded_at") < cut), prices.where(F.col("loaded_at") >= cut)
+    old_h = holdings.where(F.col("portfolio_id") % 7 != 0)
+    new_h = holdings.where(F.col("portfolio_id") % 7 == 0)
+    first = portfolios.performance_from(clean_holdings(old_h), clean_prices(old_p), "2023-01-01", "2024-01-01")
+    first.select("portfolio_id", "n_positions", "n_dates", "daily_return", "daily_risk").write.parquet(f"{scratch}/fig")
+    portfolios.refresh_figures_table(spark, f"{scratch}/fig", old_h, new_h, old_p, new_p)
+    got = {r.portfolio_id: r for r in spark.read.parquet(f"{scratch}/fig").collect()}
+    want = {r.portfolio_id: r for r in portfolios.portfolio_performance(spark, sf0001).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.n_positions, g.n_dates) == (w.n_positions, w.n_dates)
+        for c in ("daily_return", "daily_risk"):
+            assert (g[c] is None and w[c] is None) or g[c] == pytest.approx(w[c], rel=1e-9, abs=1e-12)
