@@ -46,10 +46,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert(batch: DataFrame, table_path: str, key: Sequence[str],
-           reduce: Callable[[DataFrame], DataFrame], buckets: int = UPSERT_BUCKETS) -> None:
-    """Merge ``batch`` into a Parquet table bucketed by a hash of ``key``.
+           reduce: Callable[[DataFrame], DataFrame], buckets: int = UPSERT_BUCKETS,
+           partition: Callable[[], Column] | None = None) -> None:
+    """Merge ``batch`` into a Parquet table partitioned by a function of ``key``.
 
-    ``batch`` must already carry normalized keys: the key picks the bucket.
+    The partition column is a hash bucket of ``key`` by default, or
+    ``partition()`` (for example the month of a date key, so that a daily
+    load rewrites one month, not the table).  ``batch`` must already carry
+    normalized keys: the key picks the partition.
 
     Only the buckets the batch touches are read, merged with ``reduce``
     (which must keep one row per key and be idempotent: merging a row twice
@@ -59,7 +63,8 @@ def upsert(batch: DataFrame, table_path: str, key: Sequence[str],
     commits (Delta Lake, Iceberg) this is a ``MERGE INTO``.
     """
     spark = batch.sparkSession
-    incoming = batch.withColumn("_bucket", bucket_of(key, buckets))
+    part = partition or (lambda: bucket_of(key, buckets))
+    incoming = batch.withColumn("_bucket", part())
     touched = incoming.select("_bucket").distinct()
     if table_exists(spark, table_path):
         current = spark.read.parquet(table_path)
@@ -67,9 +72,9 @@ def upsert(batch: DataFrame, table_path: str, key: Sequence[str],
         combined = current.unionByName(incoming.select(*current.columns))
     else:
         combined = incoming
-    merged = reduce(combined.drop("_bucket")).withColumn("_bucket", bucket_of(key, buckets))
+    merged = reduce(combined.drop("_bucket")).withColumn("_bucket", part())
     merged = materialize(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(table_path))
 
 

@@ -3,7 +3,7 @@ decayed fund metrics, latest model replies and headline rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.functions.text import normalize_ticker
@@ -25,13 +25,24 @@ def _merge_bars(df: DataFrame) -> DataFrame:
     return cleaning.latest_bars(df)
 
 
+def trade_month() -> Column:
+    return F.date_format("trade_date", "yyyy-MM")
+
+
 def price_batch_writer(prices_path: str, returns_path: str | None = None):
-    """foreachBatch function: upsert bars, then recompute touched tickers' returns."""
+    """foreachBatch function: upsert bars, then recompute touched tickers' returns.
+
+    The price table is partitioned by trade month, so a day's load rewrites
+    that month and late rows rewrite only the months they fall in.  Returns
+    are kept per ticker bucket: a changed bar changes its own return and the
+    next one, so each touched ticker's series is recomputed from the merged
+    bars (one series is bounded by the number of trading days).
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Keys are normalized before they choose a bucket.
         bars = batch.withColumn("ticker", normalize_ticker("ticker"))
-        upsert(bars, prices_path, ["ticker"], _merge_bars)
+        upsert(bars, prices_path, ["ticker", "trade_date"], _merge_bars, partition=trade_month)
         if returns_path is None:
             return
         spark = batch.sparkSession
