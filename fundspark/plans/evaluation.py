@@ -17,7 +17,7 @@ from fundspark.operators import splits
 from fundspark.operators.ranking import first_row_per_key, top_k
 from fundspark.plans import funds
 from fundspark.plans.base import FundTables
-from fundspark.plans.prices import _MOMENTUM, momentum_features
+from fundspark.plans.prices import MOMENTUM_VIEWS, momentum_features
 from fundspark.plans.sql_views import (
     CLEAN_DIVIDENDS, CLEAN_SCORES, CLEAN_SECURITIES, DECAYED, LABELLED, TRAINING_ROWS, with_views,
 )
@@ -159,7 +159,7 @@ SELECT 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(s0 + s1, 0), 0),
        coalesce((r0 * s0 + r1 * s1) / nullif(s0 + s1, 0), 0),
        coalesce((f0 * s0 + f1 * s1) / nullif(s0 + s1, 0), 0), n_rows FROM f"""
 
-PROBABILITY_METRICS_SQL = _MOMENTUM + """,
+PROBABILITY_METRICS_SQL = MOMENTUM_VIEWS + """,
 p AS (SELECT CASE WHEN ret > 0 THEN 1 ELSE 0 END AS label, 1 / (1 + exp(-z_10)) AS prob FROM z),
 c AS (SELECT label, prob, least(greatest(prob, 1e-7), 1 - 1e-7) AS pc FROM p)
 SELECT count(*) AS n_rows, avg(-(label * ln(pc) + (1 - label) * ln(1 - pc))) AS log_loss,

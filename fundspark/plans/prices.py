@@ -266,7 +266,7 @@ SELECT ticker, avg(ret) * 252 AS annual_return, stddev_samp(ret) * sqrt(252) AS
        count(ret) AS n_returns
 FROM own_ret GROUP BY ticker"""
 
-_MOMENTUM = "WITH " + CLEAN_PRICES + ", src AS (SELECT * FROM clean_prices)," + _OWN_RETURNS + """,
+MOMENTUM_VIEWS = "WITH " + CLEAN_PRICES + ", src AS (SELECT * FROM clean_prices)," + _OWN_RETURNS + """,
 windows AS (
   SELECT ticker, trade_date, adj_close, ret,
     CASE WHEN count(ret) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) = 10
@@ -291,11 +291,11 @@ z AS (
   FROM complete c CROSS JOIN moments)
 """
 
-MOMENTUM_WINDOWS_SQL = _MOMENTUM + "SELECT ticker, trade_date, ret, mom_10, mom_20, mom_30 FROM windows"
+MOMENTUM_WINDOWS_SQL = MOMENTUM_VIEWS + "SELECT ticker, trade_date, ret, mom_10, mom_20, mom_30 FROM windows"
 
-STANDARDIZE_FEATURES_SQL = _MOMENTUM + "SELECT ticker, trade_date, z_10, z_20, z_30 FROM z"
+STANDARDIZE_FEATURES_SQL = MOMENTUM_VIEWS + "SELECT ticker, trade_date, z_10, z_20, z_30 FROM z"
 
-MOMENTUM_FEATURES_SQL = _MOMENTUM + """
+MOMENTUM_FEATURES_SQL = MOMENTUM_VIEWS + """
 SELECT ticker, trade_date, ret, z_10 AS mom_10, z_20 AS mom_20, z_30 AS mom_30,
        CAST(CASE WHEN ret > 0 THEN 1 ELSE 0 END AS INTEGER) AS label
 FROM z"""
