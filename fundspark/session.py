@@ -52,16 +52,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/fundspark-{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
-    Used where several branches of a plan must see bit-identical values
-    (floating-point sums are not reproducible across shuffle fetch orders)
-    and to cut long lineage.  Survives executor loss, unlike a local
-    checkpoint or a cache.
+    Used where several later passes read the same small result, and to cut
+    long lineage.  One computation (an RDD checkpoint of an uncached plan
+    computes it twice), columnar storage, and it survives executor loss,
+    unlike a local checkpoint or a cache.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, f"stored-{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 _SHIPPED: set[str] = set()
