@@ -121,11 +121,11 @@ _SCORED_SEGMENTS = _FUND_VIEWS.rstrip() + """,
 scored AS (
   SELECT segment AS actual, CASE WHEN ret_1y > 8 THEN 1 ELSE 0 END AS predicted, n_payments FROM segments),
 counts AS (
-  SELECT coalesce(sum(n_payments), 0) AS n_rows,
-         coalesce(sum(CASE WHEN actual = 1 AND predicted = 1 THEN n_payments ELSE 0 END), 0) AS tp,
-         coalesce(sum(CASE WHEN actual = 0 AND predicted = 1 THEN n_payments ELSE 0 END), 0) AS fp,
-         coalesce(sum(CASE WHEN actual = 1 AND predicted = 0 THEN n_payments ELSE 0 END), 0) AS fn,
-         coalesce(sum(CASE WHEN actual = 0 AND predicted = 0 THEN n_payments ELSE 0 END), 0) AS tn
+  SELECT CAST(coalesce(sum(n_payments), 0) AS BIGINT) AS n_rows,
+         CAST(coalesce(sum(CASE WHEN actual = 1 AND predicted = 1 THEN n_payments ELSE 0 END), 0) AS BIGINT) AS tp,
+         CAST(coalesce(sum(CASE WHEN actual = 0 AND predicted = 1 THEN n_payments ELSE 0 END), 0) AS BIGINT) AS fp,
+         CAST(coalesce(sum(CASE WHEN actual = 1 AND predicted = 0 THEN n_payments ELSE 0 END), 0) AS BIGINT) AS fn,
+         CAST(coalesce(sum(CASE WHEN actual = 0 AND predicted = 0 THEN n_payments ELSE 0 END), 0) AS BIGINT) AS tn
   FROM scored)
 """
 
@@ -141,14 +141,14 @@ SELECT n_rows, tp, fp, fn, tn,
 FROM counts"""
 
 CONFUSION_MATRIX_SQL = _SCORED_SEGMENTS + """
-SELECT 0 AS actual, 0 AS predicted, tn AS n_rows FROM counts UNION ALL
+SELECT CAST(0 AS INTEGER) AS actual, CAST(0 AS INTEGER) AS predicted, tn AS n_rows FROM counts UNION ALL
 SELECT 0, 1, fp FROM counts UNION ALL SELECT 1, 0, fn FROM counts UNION ALL SELECT 1, 1, tp FROM counts"""
 
 CLASSIFICATION_REPORT_SQL = _SCORED_SEGMENTS.rstrip() + """,
 r AS (
   SELECT coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0,
          coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
-         tn + fp AS s0, tp + fn AS s1, n_rows, coalesce((tp + tn) / nullif(n_rows, 0), 0) AS acc FROM counts),
+         CAST(tn + fp AS BIGINT) AS s0, CAST(tp + fn AS BIGINT) AS s1, n_rows, coalesce((tp + tn) / nullif(n_rows, 0), 0) AS acc FROM counts),
 f AS (SELECT *, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) AS f0,
              coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) AS f1 FROM r)
 SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f UNION ALL

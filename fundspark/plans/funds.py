@@ -115,7 +115,7 @@ SEGMENT_LABELS_SQL = _FUND_VIEWS + (
 )
 
 SEGMENT_CLASS_COUNTS_SQL = _FUND_VIEWS + """
-SELECT CAST(segment AS INTEGER) AS segment, sum(n_payments) AS n_rows,
+SELECT CAST(segment AS INTEGER) AS segment, CAST(sum(n_payments) AS BIGINT) AS n_rows,
        CAST(row_number() OVER (ORDER BY sum(n_payments) DESC, segment) AS INTEGER) AS rank
 FROM segments GROUP BY segment"""
 

@@ -90,7 +90,7 @@ fund_rows AS (
   FROM flagged GROUP BY ALL),
 segments AS (
   SELECT ticker, market_cap, ratio, risk_flag, growth_flag, segment,
-         sum(n_rows) OVER (PARTITION BY ticker) AS n_payments, ret_1y, sharpe_z, vol_z, drawdown_z
+         CAST(sum(n_rows) OVER (PARTITION BY ticker) AS BIGINT) AS n_payments, ret_1y, sharpe_z, vol_z, drawdown_z
   FROM fund_rows
   QUALIFY row_number() OVER (PARTITION BY ticker
             ORDER BY ratio DESC NULLS LAST, market_cap DESC NULLS LAST) = 1)"""
