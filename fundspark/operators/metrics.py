@@ -130,7 +130,7 @@ def probability_metrics(df: DataFrame, label: str = "label", probability: str =
     return df.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(loss).alias("log_loss"), F.avg(hit).alias("accuracy"))
 
 
-def metric_rows(spark: SparkSession, section: str, df: DataFrame, names: list[str]) -> DataFrame:
+def metric_rows(section: str, df: DataFrame, names: list[str]) -> DataFrame:
     """Turn a one-row metrics frame into long (section, name, value) rows."""
     cells = F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).cast("double").alias("value")) for n in names])
     return df.select(F.lit(section).alias("section"), F.inline(cells))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundspark.session import materialize
+
 _PID = "_slice"
 
 
@@ -39,7 +41,8 @@ def ordered_position(
     if weight is None:
         return _row_position(df, keys, partition_by, out)
     w = F.col(weight).cast("long")
-    sliced = df.repartitionByRange(*keys).withColumn(_PID, F.spark_partition_id()).withColumn("_pw", w)
+    sliced = materialize(df.repartitionByRange(*keys).withColumn(_PID, F.spark_partition_id()).withColumn("_pw", w),
+                         "slices")
     local = Window.partitionBy(_PID, *partition_by).orderBy(*[_sort_key(o) for o in order])
     numbered = sliced.withColumn(
         "_local", F.coalesce(F.sum("_pw").over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -66,11 +69,15 @@ def _row_position(df: DataFrame, keys: list[Column], partition_by: Sequence[str]
     and numbers it with a per-partition row id; a small table of per-slice
     first ids and counts turns local numbers into positions.  One shuffle of
     the data (plus the sampling pass that sets the ranges)."""
-    sliced = (
+    # Slice ids and row ids depend on the physical partitioning, which
+    # adaptive execution may coalesce differently for each reader of a
+    # shuffle; storing them once makes every later pass see the same ids.
+    sliced = materialize(
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
-        .withColumn("_rid", F.monotonically_increasing_id())
+        .withColumn("_rid", F.monotonically_increasing_id()),
+        "slices",
     )
     totals = sliced.groupBy(*partition_by, _PID).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     offsets = totals.withColumn(

@@ -116,9 +116,9 @@ def segment_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("balance").alias("section"), F.concat(F.lit("n_"), F.col("segment").cast("string")).alias("name"),
         F.col("n").cast("double").alias("value"),
     )
-    holdout = mt.metric_rows(spark, "holdout", mt.binary_metrics(test, "segment", "predicted"),
+    holdout = mt.metric_rows("holdout", mt.binary_metrics(test, "segment", "predicted"),
                              ["n_rows", "accuracy", "f1"])
-    confusion = mt.metric_rows(spark, "confusion", mt.confusion_counts(test, "segment", "predicted"),
+    confusion = mt.metric_rows("confusion", mt.confusion_counts(test, "segment", "predicted"),
                                ["tp", "fp", "fn", "tn"])
     report = mt.classification_report(test, "segment", "predicted")
     report_rows = report.select(

@@ -64,14 +64,16 @@ def upsert(batch: DataFrame, table_path: str, key: Sequence[str],
     """
     spark = batch.sparkSession
     part = partition or (lambda: bucket_of(key, buckets))
-    incoming = batch.withColumn("_bucket", part())
+    incoming = batch.withColumn("_bucket", part()).withColumn("_incoming", F.lit(1))
     touched = incoming.select("_bucket").distinct()
     if table_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
+        current = spark.read.parquet(table_path).withColumn("_incoming", F.lit(0))
         current = current.join(F.broadcast(touched), "_bucket", "left_semi")
         combined = current.unionByName(incoming.select(*current.columns))
     else:
         combined = incoming
+    # ``reduce`` sees ``_incoming`` (1 for the batch's rows) and returns the
+    # table's columns without it.
     merged = reduce(combined.drop("_bucket")).withColumn("_bucket", part())
     merged = materialize(merged)
     (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

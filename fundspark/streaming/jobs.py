@@ -55,9 +55,8 @@ def price_batch_writer(prices_path: str, returns_path: str | None = None):
 
 def _keep_new_returns(df: DataFrame) -> DataFrame:
     # Each touched ticker's whole series is recomputed from the merged bars,
-    # so the recomputed rows replace the stored ones: keep the last of a key.
-    marked = df.withColumn("_n", F.monotonically_increasing_id())
-    best = marked.groupBy("ticker", "trade_date").agg(F.max(F.struct("_n", "adj_close", "ret")).alias("b"))
+    # so the recomputed (incoming) rows replace the stored ones.
+    best = df.groupBy("ticker", "trade_date").agg(F.max(F.struct("_incoming", "adj_close", "ret")).alias("b"))
     return best.select("ticker", "trade_date", "b.adj_close", "b.ret")
 
 

@@ -314,3 +314,19 @@ def test_salted_join_equals_broadcast_join(spark):
         assert a.n_dates == b.n_dates
         assert a.mean_series == pytest.approx(b.mean_series, rel=1e-12)
         assert a.var_series == pytest.approx(b.var_series, rel=1e-9)
+
+
+def test_positions_survive_reuse_across_branches(spark):
+    # Enough rows and partitions for adaptive execution to coalesce shuffles.
+    df = spark.range(0, 60000, numPartitions=16).select(
+        (F.col("id") % 3).cast("int").alias("label"), ((F.col("id") * 7919) % 60013).alias("div_id"))
+    folded = splits.stratified_folds(df, "label", ["div_id"], 5).persist()
+    parts = [folded.where(F.col("fold") == k) for k in range(5)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    sizes = {(r.label, r.fold): r["count"] for r in union.groupBy("label", "fold").count().collect()}
+    assert sum(sizes.values()) == 60000
+    for lab in range(3):
+        assert sorted(sizes[(lab, k)] for k in range(5)) == [4000] * 5
+    folded.unpersist()
