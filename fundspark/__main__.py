@@ -5,7 +5,8 @@
 
 The job is named as ``<module under fundspark>:<function>``; every job takes
 ``(spark, tables_dir, **params)`` and returns a DataFrame, which is written
-with overwrite (so a rerun after a stop leaves one copy).  Parameter values
+with overwrite (so a rerun after a stop leaves one copy); the intermediate
+tables the job stored under ``spark.checkpoint.dir`` are then removed.  Parameter values
 are parsed as JSON when possible (``--param k=5``, ``--param tickers='["SPY"]'``).
 """
 
@@ -17,6 +18,7 @@ import json
 
 from pyspark.sql import SparkSession
 
+from fundspark.session import release_stored_tables
 from fundspark.sources.files import write_result
 
 
@@ -42,6 +44,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"fundspark {func_name}").getOrCreate()
     df = job(spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
     write_result(df, args.out_path, fmt=args.format)
+    # The result is written: the intermediate tables it was built from can go.
+    release_stored_tables(spark)
 
 
 if __name__ == "__main__":

@@ -52,19 +52,47 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/fundspark-{name}-{uuid.uuid4().hex}"
 
 
+# Intermediate tables written by ``materialize`` in this process, in order.
+_STORED: list[str] = []
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
     Used where several later passes read the same small result, and to cut
     long lineage.  One computation (an RDD checkpoint of an uncached plan
     computes it twice), columnar storage, and it survives executor loss,
-    unlike a local checkpoint or a cache.
+    unlike a local checkpoint or a cache.  The folder is recorded so that
+    :func:`release_stored_tables` can remove it once results are written.
     """
     path = work_path(df.sparkSession, f"stored-{name}")
+    _STORED.append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def release_stored_tables(spark: SparkSession) -> list[str]:
+    """Delete the intermediate tables this process stored with :func:`materialize`.
+
+    Call it after the results that read them have been written: a DataFrame
+    returned by a job may still read these folders until then.  Only folders
+    created by ``materialize`` in this process are touched (saved models and
+    streaming outputs are results and stay).  Returns the removed paths.
+    """
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    removed = []
+    while _STORED:
+        path = _STORED.pop()
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
+            removed.append(path)
+    return removed
+
+
 _SHIPPED: set[str] = set()
 
 

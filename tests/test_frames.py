@@ -79,3 +79,36 @@ def test_refresh_table_equals_full_recompute(spark, sf0001, scratch):
         assert (g.n_positions, g.n_dates) == (w.n_positions, w.n_dates)
         for c in ("daily_return", "daily_risk"):
             assert (g[c] is None and w[c] is None) or g[c] == pytest.approx(w[c], rel=1e-9, abs=1e-12)
+
+
+def test_command_line_run_writes_result_and_removes_stored_tables(spark, sf0001, scratch, monkeypatch):
+    import os
+
+    from fundspark import __main__ as cli
+    from fundspark import session
+    from fundspark.plans import funds
+
+    released = []
+    monkeypatch.setattr(cli, "release_stored_tables", lambda s: released.extend(session.release_stored_tables(s)))
+    out = os.path.join(scratch, "recommendations")
+    cli.main(["plans.funds:fund_recommendations", sf0001, out])
+    # The per-fund table was stored on the way and is gone after the write.
+    assert released and all(not os.path.exists(p.removeprefix("file:")) for p in released)
+    written = spark.read.parquet(out)
+    expected = funds.fund_recommendations(spark, sf0001)
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+
+
+def test_release_removes_only_stored_tables(spark, scratch):
+    import os
+
+    from fundspark import session
+
+    keep = os.path.join(scratch, "result")
+    spark.range(3).write.parquet(keep)
+    stored = session.materialize(spark.range(5), "probe")
+    assert stored.count() == 5
+    removed = session.release_stored_tables(spark)
+    assert len(removed) >= 1 and all("stored-" in p for p in removed)
+    assert all(not os.path.exists(p.removeprefix("file:")) for p in removed)
+    assert spark.read.parquet(keep).count() == 3
