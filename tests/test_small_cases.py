@@ -330,3 +330,26 @@ def test_positions_survive_reuse_across_branches(spark):
     for lab in range(3):
         assert sorted(sizes[(lab, k)] for k in range(5)) == [4000] * 5
     folded.unpersist()
+
+
+def test_goal_check_annualizes_and_compares(spark):
+    from fundspark.operators import portfolio as pf
+
+    figures = spark.createDataFrame(
+        [(1, 0.001, 0.01), (2, -0.0005, 0.02), (3, None, None), (4, 0.002, 0.005)],
+        "portfolio_id bigint, daily_return double, daily_risk double",
+    )
+    # Portfolio 4 has no goal; portfolio 9 has a goal but no figures.
+    goals = spark.createDataFrame(
+        [(1, 0.2, 0.2, 100.0), (2, 0.0, 0.3, None), (3, 0.1, 0.1, 5.0), (9, 0.1, 0.1, 1.0)],
+        "portfolio_id bigint, target_return double, max_volatility double, new_cash double",
+    )
+    got = {r.portfolio_id: r for r in pf.goal_check(figures, goals).collect()}
+    assert set(got) == {1, 2, 3, 4}
+    assert got[1].annual_return == pytest.approx(0.252) and got[1].annual_risk == pytest.approx(0.01 * 252 ** 0.5)
+    assert got[1].meets_return is True and got[1].within_volatility is True  # 0.159 <= 0.2
+    assert got[1].return_gap == pytest.approx(0.052)
+    assert got[1].volatility_headroom == pytest.approx(0.2 - 0.01 * 252 ** 0.5)
+    assert got[2].meets_return is False and got[2].within_volatility is False  # 0.317 > 0.3
+    assert got[3].annual_return is None and got[3].meets_return is None and got[3].within_volatility is None
+    assert got[4].target_return is None and got[4].meets_return is None and got[4].return_gap is None
