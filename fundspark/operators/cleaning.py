@@ -134,16 +134,16 @@ def clean_holdings(raw: DataFrame) -> DataFrame:
     Exact repeated lots (double loads) count once; the remaining lots are
     summed.  ``value`` is null when every lot value is null; zero is kept.
 
-    Lots are hash-partitioned by portfolio once: the dedup, the per-position
-    sum and every later per-portfolio step (weights, daily series, figures)
-    run on that partitioning without another shuffle.  Portfolio ids are
-    spread evenly even when one ticker is in a third of all lots.
+    Every shuffle follows a map-side reduction: repeated lots collapse in
+    each task before the dedup shuffle (by portfolio, ticker and value), and
+    each task sums its lots per position before the shuffle by position, so
+    a portfolio, position or copied lot holding a third of all rows is never
+    sent whole to one task.  The positions, one row per held ticker, are
+    then hash-partitioned by portfolio once: weights, daily series and
+    figures run on that partitioning without another shuffle.
     """
-    lots = (
-        raw.select("portfolio_id", normalize_ticker("ticker").alias("ticker"), "value")
-        .repartition("portfolio_id")
-        .distinct()
-    )
-    return lots.groupBy("portfolio_id", "ticker").agg(
+    lots = raw.select("portfolio_id", normalize_ticker("ticker").alias("ticker"), "value").distinct()
+    positions = lots.groupBy("portfolio_id", "ticker").agg(
         F.sum("value").alias("value"), F.count(F.lit(1)).cast("int").alias("n_lots")
     )
+    return positions.repartition("portfolio_id")
