@@ -37,3 +37,18 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<ticker:string,as_of:string" in text
     text = plan_text(portfolios.rebalance_budget(spark, sf0001))
     assert "ReadSchema: struct<portfolio_id:bigint,ticker:string,value:double>" in text
+
+
+def test_holdings_are_reduced_before_every_shuffle(spark, sf0001):
+    """A portfolio or a copied lot holding a third of all rows must not reach
+    one task whole: every exchange over the lots sits on an aggregation."""
+    from fundspark.plans import ingest
+
+    lines = [line.lstrip(" :+-") for line in plan_text(ingest.holdings_ingest(spark, sf0001)).splitlines()]
+    exchanges = [i for i, line in enumerate(lines) if line.startswith("Exchange")]
+    assert len(exchanges) == 3
+    assert all(lines[i + 1].startswith("HashAggregate") for i in exchanges)
+    # Only the reduced positions are hash-partitioned by portfolio.
+    top = lines[exchanges[0]]
+    assert "hashpartitioning(portfolio_id" in top and "ticker" not in top
+    assert "functions=[sum(value" in lines[exchanges[0] + 1]
