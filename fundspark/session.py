@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +73,13 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _delete(spark: SparkSession, path: str) -> bool:
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.delete(hpath, True))
+
+
 def release_stored_tables(spark: SparkSession) -> list[str]:
     """Delete the intermediate tables this process stored with :func:`materialize`.
 
@@ -79,20 +88,31 @@ def release_stored_tables(spark: SparkSession) -> list[str]:
     created by ``materialize`` in this process are touched (saved models and
     streaming outputs are results and stay).  Returns the removed paths.
     """
-    sc = spark.sparkContext
-    jvm = sc._jvm
-    conf = sc._jsc.hadoopConfiguration()
     removed = []
     while _STORED:
         path = _STORED.pop()
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
+        if _delete(spark, path):
             removed.append(path)
     return removed
 
 
+@contextmanager
+def stored_for_block(df: DataFrame, name: str = "table") -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the duration of a ``with`` block only.
+
+    For steps that run again and again in one application (every streaming
+    micro-batch): the folder is removed when the block ends, so a long-running
+    job does not pile up copies under the checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, f"stored-{name}")
+    df.write.mode("overwrite").parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        _delete(spark, path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundspark.session import materialize
+from fundspark.session import stored_for_block
 from fundspark.sources.tables import RAW_SCHEMAS
 
 UPSERT_BUCKETS = 64
@@ -58,8 +58,8 @@ def upsert(batch: DataFrame, table_path: str, key: Sequence[str],
     Only the buckets the batch touches are read, merged with ``reduce``
     (which must keep one row per key and be idempotent: merging a row twice
     changes nothing) and overwritten in place by dynamic partition
-    overwrite.  The merged rows are checkpointed first so the table is never
-    read and overwritten by the same job.  On a table format with atomic
+    overwrite.  The merged rows are stored first so the table is never read
+    and overwritten by the same job; that copy is removed after the write.  On a table format with atomic
     commits (Delta Lake, Iceberg) this is a ``MERGE INTO``.
     """
     spark = batch.sparkSession
@@ -75,9 +75,9 @@ def upsert(batch: DataFrame, table_path: str, key: Sequence[str],
     # ``reduce`` sees ``_incoming`` (1 for the batch's rows) and returns the
     # table's columns without it.
     merged = reduce(combined.drop("_bucket")).withColumn("_bucket", part())
-    merged = materialize(merged)
-    (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(table_path))
+    with stored_for_block(merged, "upsert") as rows:
+        (rows.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_bucket").parquet(table_path))
 
 
 def read_table_state(spark: SparkSession, table_path: str) -> DataFrame:

@@ -3,6 +3,8 @@ decayed fund metrics, latest model replies and headline rows."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from fundspark.operators.briefs import latest_replies
 from fundspark.operators.cleaning import SCORE_METRICS, nan_to_null
 from fundspark.operators.decay import DECAYED_METRICS, DEFAULT_RATE
 from fundspark.functions.dates import parse_compact_date
-from fundspark.session import work_path
+from fundspark.session import stored_for_block, work_path
 from fundspark.plans.ingest import PRICES_INGEST_SQL
 from fundspark.streaming.common import read_loads, read_table_state, run_available, table_exists, upsert
 
@@ -30,32 +32,87 @@ def trade_month() -> Column:
 
 
 def price_batch_writer(prices_path: str, returns_path: str | None = None):
-    """foreachBatch function: upsert bars, then recompute touched tickers' returns.
+    """foreachBatch function: upsert bars, then update the touched returns.
 
-    The price table is partitioned by trade month, so a day's load rewrites
+    Both tables are partitioned by trade month, so a day's load rewrites
     that month and late rows rewrite only the months they fall in.  Returns
-    are kept per ticker bucket: a changed bar changes its own return and the
-    next one, so each touched ticker's series is recomputed from the merged
-    bars (one series is bounded by the number of trading days).
+    are recomputed only from each touched ticker's first changed date on
+    (see :func:`changed_returns`), never over a ticker's whole history.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Keys are normalized before they choose a bucket.
+        # Keys are normalized before they choose a partition.
         bars = batch.withColumn("ticker", normalize_ticker("ticker"))
         upsert(bars, prices_path, ["ticker", "trade_date"], _merge_bars, partition=trade_month)
         if returns_path is None:
             return
-        spark = batch.sparkSession
-        touched = bars.select("ticker").distinct()
-        bars = read_table_state(spark, prices_path).join(F.broadcast(touched), "ticker", "left_semi")
-        upsert(ts.daily_returns(bars), returns_path, ["ticker"], _keep_new_returns)
+        starts = bars.groupBy("ticker").agg(F.min("trade_date").alias("_from"))
+        with stored_for_block(starts, "touched-tickers") as touched:
+            if touched.isEmpty():
+                return
+            rets = changed_returns(batch.sparkSession, prices_path, returns_path, touched)
+            upsert(rets, returns_path, ["ticker", "trade_date"], _keep_new_returns, partition=trade_month)
 
     return write
 
 
+# Months searched first for the stored row just before a ticker's first
+# changed date; tickers with a longer gap fall back to the whole table.
+SEED_LOOKBACK_MONTHS = 1
+
+
+def _month_start(day: dt.date, months_back: int = 0) -> str:
+    index = day.year * 12 + day.month - 1 - months_back
+    return f"{index // 12:04d}-{index % 12 + 1:02d}"
+
+
+def changed_returns(spark: SparkSession, prices_path: str, returns_path: str, starts: DataFrame,
+                    lookback_months: int = SEED_LOOKBACK_MONTHS) -> DataFrame:
+    """Returns of the touched tickers from their first changed date on.
+
+    ``starts`` holds one row per touched ticker with ``_from``, its earliest
+    bar in the batch.  A bar changed at date d changes the return at d and,
+    through the carried price, later ones, never earlier ones.  So each
+    touched ticker's bars from ``_from`` on are recomputed, seeded with the
+    last stored return row before ``_from`` (whose ``adj_close`` is the
+    carried price).  Seeds are searched in the months just before the
+    earliest ``_from`` (pruned by the month partition) and, only for tickers
+    without one there, in the rest of the table.  Without a stored table yet,
+    the touched tickers' whole series are computed.
+    """
+    starts = F.broadcast(starts)  # one row per touched ticker
+    prices = spark.read.parquet(prices_path)
+    if not table_exists(spark, returns_path):
+        bars = prices.join(starts.select("ticker"), "ticker")
+        return ts.daily_returns(bars)
+    first_day = starts.agg(F.min("_from")).first()[0]
+    tail = (
+        prices.where(F.col("_bucket") >= F.lit(_month_start(first_day)))
+        .join(starts, "ticker").where(F.col("trade_date") >= F.col("_from"))
+        .select("ticker", "trade_date", "adj_close")
+    )
+    stored = spark.read.parquet(returns_path)
+
+    def last_before(rows: DataFrame) -> DataFrame:
+        best = rows.join(starts, "ticker").where(F.col("trade_date") < F.col("_from")).groupBy("ticker").agg(
+            F.max(F.struct("trade_date", "adj_close")).alias("_s")
+        )
+        return best.select("ticker", "_s.trade_date", "_s.adj_close")
+
+    near = last_before(stored.where(F.col("_bucket") >= F.lit(_month_start(first_day, lookback_months))))
+    seeds = near.join(starts, "ticker", "right").select("ticker", "trade_date", "adj_close")
+    with_seed = seeds.where(F.col("trade_date").isNotNull())
+    if not seeds.where(F.col("trade_date").isNull()).isEmpty():
+        missing = seeds.where(F.col("trade_date").isNull()).select("ticker")
+        far = last_before(stored.join(F.broadcast(missing), "ticker", "left_semi"))
+        with_seed = with_seed.unionByName(far)
+    series = ts.daily_returns(with_seed.unionByName(tail))
+    # The seed rows only carry the price in; they are not rewritten.
+    return series.join(starts, "ticker").where(F.col("trade_date") >= F.col("_from")).drop("_from")
+
+
 def _keep_new_returns(df: DataFrame) -> DataFrame:
-    # Each touched ticker's whole series is recomputed from the merged bars,
-    # so the recomputed (incoming) rows replace the stored ones.
+    # The recomputed (incoming) rows replace the stored ones of their days.
     best = df.groupBy("ticker", "trade_date").agg(F.max(F.struct("_incoming", "adj_close", "ret")).alias("b"))
     return best.select("ticker", "trade_date", "b.adj_close", "b.ret")
 
