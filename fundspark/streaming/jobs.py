@@ -147,23 +147,32 @@ def price_returns_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 def dividend_batch_writer(out_dir: str):
     """foreachBatch function: quarantine bad ex-dates, append first-seen payments.
 
-    Each batch writes its own folder (``batch=<id>``) in overwrite mode, so a
-    replayed batch rewrites the same rows.  A payment already kept by an
-    earlier batch is dropped (ids grow in load order, so the first arrival
-    holds the smallest id).
+    Kept payments are partitioned by ex-date month, then by batch.  A
+    payment loaded again carries the same ex-date, so a batch looks for
+    earlier copies only in the months its own payments fall in, not in every
+    payment kept so far.  A payment already kept by an earlier batch is
+    dropped (ids grow in load order, so the first arrival holds the smallest
+    id).  Each batch overwrites only its own partitions, so a replayed batch
+    rewrites the same rows.
     """
     clean_path, quarantine_path = f"{out_dir}/dividends", f"{out_dir}/dividends_quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         typed = cleaning.typed_dividends(batch)
-        firsts = cleaning.dedupe_payments(typed.clean)
+        firsts = cleaning.dedupe_payments(typed.clean).withColumn("ex_month", F.date_format("ex_date", "yyyy-MM"))
         keys = ["ticker", "ex_date", "amount", "pay_freq"]
-        if table_exists(spark, clean_path):
-            seen = spark.read.parquet(clean_path).where(F.col("batch") != batch_id).select(*keys)
-            on = [firsts[k].eqNullSafe(seen[k]) for k in keys]
-            firsts = firsts.join(seen, on, "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{clean_path}/batch={batch_id}")
+        with stored_for_block(firsts, "dividend-batch") as fresh:
+            kept = fresh
+            if table_exists(spark, clean_path):
+                # The months of one batch: a short list that prunes the scan.
+                months = [r.ex_month for r in fresh.select("ex_month").distinct().collect()]
+                seen = (spark.read.parquet(clean_path)
+                        .where(F.col("ex_month").isin(months) & (F.col("batch") != batch_id)).select(*keys))
+                on = [fresh[k].eqNullSafe(seen[k]) for k in keys]
+                kept = fresh.join(seen, on, "left_anti")
+            (kept.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("ex_month", "batch").parquet(clean_path))
         typed.quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
 
     return write
