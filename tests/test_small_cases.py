@@ -353,3 +353,11 @@ def test_goal_check_annualizes_and_compares(spark):
     assert got[2].meets_return is False and got[2].within_volatility is False  # 0.317 > 0.3
     assert got[3].annual_return is None and got[3].meets_return is None and got[3].within_volatility is None
     assert got[4].target_return is None and got[4].meets_return is None and got[4].return_gap is None
+
+
+def test_training_partitions_grow_with_rows():
+    from fundspark.models import trees
+
+    assert trees.train_partitions(0) == trees.TRAIN_PARTITIONS
+    assert trees.train_partitions(trees.TRAIN_PARTITIONS * trees.ROWS_PER_TRAIN_PARTITION) == trees.TRAIN_PARTITIONS
+    assert trees.train_partitions(100 * trees.ROWS_PER_TRAIN_PARTITION + 1) == 101
