@@ -80,7 +80,8 @@ def changed_returns(spark: SparkSession, prices_path: str, returns_path: str, st
     without one there, in the rest of the table.  Without a stored table yet,
     the touched tickers' whole series are computed.
     """
-    starts = F.broadcast(starts)  # one row per touched ticker
+    # ``starts`` (one row per touched ticker) is a stored table: the planner
+    # knows its size and broadcasts it only under the broadcast threshold.
     prices = spark.read.parquet(prices_path)
     if not table_exists(spark, returns_path):
         bars = prices.join(starts.select("ticker"), "ticker")
@@ -104,7 +105,7 @@ def changed_returns(spark: SparkSession, prices_path: str, returns_path: str, st
     with_seed = seeds.where(F.col("trade_date").isNotNull())
     if not seeds.where(F.col("trade_date").isNull()).isEmpty():
         missing = seeds.where(F.col("trade_date").isNull()).select("ticker")
-        far = last_before(stored.join(F.broadcast(missing), "ticker", "left_semi"))
+        far = last_before(stored.join(missing, "ticker", "left_semi"))
         with_seed = with_seed.unionByName(far)
     series = ts.daily_returns(with_seed.unionByName(tail))
     # The seed rows only carry the price in; they are not rewritten.
