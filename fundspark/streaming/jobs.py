@@ -246,13 +246,30 @@ def _latest_reply_rows(df: DataFrame) -> DataFrame:
     return best.select("request_id", "b.attempt", "b.received_at", "b.body")
 
 
-def responses_stream_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream replies, keeping each request's highest attempt, and extract its text."""
-    out = out_dir or work_path(spark, "responses-stream")
+# Request ids per partition of the reply table.
+REQUEST_RANGE = 100_000
+
+
+def request_range() -> Column:
+    """Range of the request id: replies to new requests land in the newest
+    ranges, so a batch rewrites those, not the whole table (any id still
+    maps to one partition, so the upsert stays exact for any id order)."""
+    return F.floor(F.col("request_id") / F.lit(REQUEST_RANGE)).cast("long")
+
+
+def reply_batch_writer(replies_path: str):
+    """foreachBatch function: keep each request's highest attempt in ``replies_path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, f"{out}/replies", ["request_id"], _latest_reply_rows)
+        upsert(batch, replies_path, ["request_id"], _latest_reply_rows, partition=request_range)
 
+    return write
+
+
+def responses_stream_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream replies, keeping each request's highest attempt, and extract its text."""
+    out = out_dir or work_path(spark, "responses-stream")
+    write = reply_batch_writer(f"{out}/replies")
     q = (read_loads(spark, tables_dir, "model_responses", "model_responses.parquet").writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{out}/_progress").trigger(availableNow=True).start())
     run_available(q)
