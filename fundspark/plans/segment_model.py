@@ -47,12 +47,14 @@ def fit_and_score(train: DataFrame, rows: DataFrame, **forest) -> tuple[DataFram
     Missing features of scored rows are filled with the training means
     (learned inside the pipeline), so every labelled row gets a prediction.
     """
-    complete_train = trees.canonical_layout(train.where(trees.complete(train, SEGMENT_FEATURES)), ["div_id", "ticker"])
-    if complete_train.isEmpty():
+    candidates = train.where(trees.complete(train, SEGMENT_FEATURES))
+    n_train = candidates.count()
+    if n_train == 0:
         log.warning("segment classifier: no complete training rows; predictions are null")
         return rows.withColumn("probability", F.lit(None).cast("double")).withColumn(
             "predicted", F.lit(None).cast("int")
         ), None
+    complete_train = trees.canonical_layout(candidates, ["div_id", "ticker"], trees.train_partitions(n_train))
     model = trees.forest_classifier(SEGMENT_FEATURES, "segment", **forest).fit(complete_train)
     scored = model.transform(rows)
     # A training set of one class yields one probability: class 1 then has 0.
