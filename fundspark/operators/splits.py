@@ -42,7 +42,8 @@ def stratified_folds(df: DataFrame, label: str, order: Sequence[Column | str], k
     one task; the fold follows arithmetically from position and class size.
     """
     positioned = ordered_position(df, order, [label], out="_pos")
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
+    # Counted from the stored, positioned rows: ``df`` is not computed again.
+    sizes = positioned.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     q = F.floor(F.col("_n") / k)
     r = F.col("_n") - q * k
     big = r * (q + 1)
