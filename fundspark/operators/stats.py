@@ -29,7 +29,8 @@ def exact_quantile(values: DataFrame, value: str, q: float, weight: str | None =
         .agg(F.sum("_w").alias("_w"))
     )
     positioned = ordered_position(distinct, [F.col("_v").asc()], weight="_w", out="_before")
-    total = distinct.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias("n"))
+    # Summed from the stored, positioned rows: the input is not computed again.
+    total = positioned.agg(F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias("n"))
     h = (F.col("n") - 1) * F.lit(float(q))
     ranked = positioned.crossJoin(F.broadcast(total)).select(
         "_v", "_before", (F.col("_before") + F.col("_w")).alias("_after"),
