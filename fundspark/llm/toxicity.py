@@ -10,6 +10,7 @@ dictionaries have not seen.
 
 from __future__ import annotations
 
+import heapq
 import math
 import random
 import zlib
@@ -99,13 +100,18 @@ def _trained(samples: Sequence[bytes], size: int) -> bytes:
         return b"".join(dict.fromkeys(samples))[-size // 2:]
 
 
+def _sketch(text: bytes) -> tuple[int, ...]:
+    """The three smallest word hashes: near copies mostly share them, other texts hardly ever do."""
+    return tuple(heapq.nsmallest(3, {zlib.crc32(w) for w in text.lower().split()}))
+
+
 def fit(texts: Sequence[bytes], toxic: Sequence[bool], toxic_share: float | None = None) -> ToxicityModel:
     """Train the dictionaries on two thirds of the texts and calibrate on the rest.
 
     ``toxic_share`` is the share of toxic documents among all, if the sample has another one.
     """
-    # Copies of one text would make all its words look typical: texts that share their longest word count once.
-    once = {(bool(k), max(t.lower().split(), key=lambda w: (len(w), w), default=b"")): i for i, (t, k) in enumerate(zip(texts, toxic, strict=True))}
+    # Copies of one text would make all its words look typical, so texts with the same sketch count once.
+    once = {(_sketch(t), bool(k)): i for i, (t, k) in enumerate(zip(texts, toxic, strict=True))}
     texts, toxic = [texts[i] for i in once.values()], [toxic[i] for i in once.values()]
     y = np.array(toxic, bool)
     if not y.any() or y.all():  # nothing to tell apart
