@@ -31,11 +31,14 @@ RADIUS = BLOCKS * (NEAR + 1) - 1
 
 def with_shingles(df: DataFrame, out: str) -> DataFrame:
     """Add the hashes of all five-word shingles of ``text`` in order (letters and digits only, lower case)."""
-    words = df.withColumn("_words", F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
-    w = F.col("_words")
-    starts = F.slice(w, F.lit(1), F.greatest(F.size(w) - (SHINGLE - 1), F.lit(0)))
-    hashed = F.transform(starts, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SHINGLE)]))
-    return words.withColumn(out, F.coalesce(hashed, F.array().cast("array<long>"))).drop("_words")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+    def hashes(w: Column) -> Column:
+        starts = F.slice(w, F.lit(1), F.greatest(F.size(w) - (SHINGLE - 1), F.lit(0)))
+        return F.transform(starts, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SHINGLE)]))
+
+    # The words are bound to a lambda's variable: else the planner may copy their expression to each use of it.
+    return df.withColumn(out, F.coalesce(F.get(F.transform(F.array(words), hashes), F.lit(0)), F.array().cast("array<long>")))
 
 
 def _row_key() -> Column:
@@ -67,7 +70,8 @@ def _bytes(prints: DataFrame) -> DataFrame:
 
 def _anchored_windows(hashed: DataFrame, items: DataFrame) -> DataFrame:
     """``(key, shingles)`` and ``(item_id, shingle, n)`` -> ``key, item_id, start, n`` of the windows worth a fingerprint."""
-    places = hashed.select("key", F.size("shingles").alias("size"), F.posexplode("shingles").alias("place", "shingle"))
+    # An inner explode would first filter by the size of the array, and hash every text twice for that.
+    places = hashed.select("key", F.size("shingles").alias("size"), F.posexplode_outer("shingles").alias("place", "shingle"))
     shared = places.join(items.select("item_id", "shingle", "n").distinct(), "shingle")
     spots = shared.groupBy("key", "item_id", "n", "size").agg(F.sort_array(F.collect_set("place")).alias("p"))
     need = F.ceil(F.lit(SIMILARITY) * F.col("n")).cast("int")

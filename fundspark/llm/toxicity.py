@@ -35,7 +35,7 @@ FOLDS = 5
 PASSAGE = 6
 HISTORY = 8_000
 #: A word is typical of toxic text from this many standard errors and this ratio of document shares.
-SURE, RATIO = 4.2, 4.0
+SURE, RATIO = 3.0, 4.0
 PUNCTUATION = bytes(range(33, 48)) + b":;<=>?@[\\]^_`{|}~"
 
 
