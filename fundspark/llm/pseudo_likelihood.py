@@ -31,8 +31,8 @@ EDGE = OWN_WORDS  # stands beyond both ends of a text
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 24
 ROUNDS = 2
-BATCH = 2_048
-WORDS_AT_ONCE = 1 << 16
+BATCH = 4096
+WORDS_AT_ONCE = 1 << 12
 
 
 class Vocabulary(dict):
@@ -50,18 +50,22 @@ def initial(seed: int = 0) -> list[np.ndarray]:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=1, keepdims=True)
+    np.clip(x, -40, 40, out=x)  # cheaper than subtracting each row's largest, and as safe for so few columns
     np.exp(x, out=x)
-    x /= x.sum(axis=1, keepdims=True)
+    x *= 1 / (x @ np.ones((x.shape[1], 1), x.dtype))
     return x
 
 
 def _forward(net: Sequence[np.ndarray], near: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hidden state and the probabilities of both digits of each masked word."""
     high, low, bias, out1, bias1, out2, pairs = net
-    x = bias + sum(high[s][near[s] // BASE] + low[s][near[s] % BASE] for s in range(len(SIDES)))
-    hidden = np.tanh(x)
-    return hidden, _softmax(hidden @ out1 + bias1), _softmax(hidden @ out2 + pairs[first])
+    entries = (high[:, :, None] + low[:, None]).reshape(len(SIDES), BASE * BASE, -1)
+    x = np.take(entries[0], near[0], axis=0)
+    for s in range(1, len(SIDES)):
+        x += np.take(entries[s], near[s], axis=0)
+    x += bias
+    hidden = np.tanh(x, out=x)
+    return hidden, _softmax(hidden @ out1 + bias1), _softmax(hidden @ out2 + np.take(pairs, first, axis=0))
 
 
 def _neighbours(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
