@@ -188,10 +188,9 @@ def repeated_ranges(docs: DataFrame, units: Units, index: Index) -> DataFrame:
     ship_package(docs.sparkSession)
     keyed = docs.select("doc_id", _version().alias("version"), "text")
     rows = keyed.mapInArrow(_segment_rows(units), "doc_id long, version int, anchor long, content long, start long, n int")
-    # One shuffle serves both the counts and the rows that they select.
-    dealt = rows.repartition("anchor")
-    groups = dealt.groupBy("anchor").agg(F.count("*").alias("c"), (F.min("content") == F.max("content")).alias("alike")).where("c > 1")
-    shared = materialize(dealt.join(groups.select("anchor", "alike"), "anchor"), "shared")
+    # Counts are combined before their shuffle, and the planner can split a common anchor's rows in the join.
+    groups = rows.groupBy("anchor").agg(F.count("*").alias("c"), (F.min("content") == F.max("content")).alias("alike")).where("c > 1")
+    shared = materialize(rows.join(groups.select("anchor", "alike"), "anchor"), "shared")
 
     first = F.min(F.struct("doc_id", "version", "start")).alias("first")
     texts = materialize(shared.groupBy("anchor", "content", "n", "alike").agg(first), "texts")
