@@ -98,26 +98,51 @@ def suffix_array(text: np.ndarray) -> list[int]:
         current = result[read]
 
 
-def equal_windows(texts: Sequence[bytes], window: int) -> np.ndarray:
-    """A number for each window of ``window`` bytes of each text; equal windows, and only they, share one."""
-    text = np.concatenate([np.r_[np.frombuffer(t, np.uint8).astype(np.int64) + 1, 0] for t in texts])
-    sizes = np.array([len(t) for t in texts])
-    begins = np.cumsum(sizes + 1) - sizes - 1
-    full = np.zeros(len(text), bool)
+def equal_windows(texts: Sequence[bytes], window: int, leads: np.ndarray) -> np.ndarray:
+    """A number for each window of ``window`` bytes of each text; equal windows, and only they, share one.
+
+    The suffixes are those of a text of blocks, eight bytes each, that keep the order of the bytes.  Every
+    text is shifted so that its anchor begins a block: then equal windows are cut into equal blocks.
+    """
+    shifts = -np.asarray(leads, np.int64) % 8
+    sizes = np.array([len(t) for t in texts], np.int64)
+    padded = (shifts + sizes + 7) // 8 * 8 + 8  # a block of zeros parts the texts
+    raw = b"".join(bytes(s) + t + bytes(p - s - len(t)) for s, p, t in zip(shifts.tolist(), padded.tolist(), texts, strict=True))
+    blocks = np.frombuffer(raw, ">u8").astype(np.uint64)
+    place = np.empty(len(blocks), np.int64)
+    place[suffix_array(blocks)] = np.arange(len(blocks))
+
     counts = np.maximum(sizes - window + 1, 0)
-    starts = np.repeat(begins, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    full[starts] = True
-    order = np.array(suffix_array(text), np.int64)
-    order = order[full[order]]
-    # Neighbours in the array with a common prefix of a window's length are equal windows.
-    alike = np.arange(1, len(order))
-    for k in range(window):
-        alike = alike[text[order[alike] + k] == text[order[alike - 1] + k]]
-    new = np.ones(len(order), np.int64)
-    new[alike] = 0
-    same = np.empty(len(text), np.int64)
-    same[order] = np.cumsum(new)
-    return same[starts]
+    begins = np.cumsum(padded) - padded + shifts
+    starts = np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+    same, used = np.empty(len(starts), np.int64), 0
+    for head in range(8):  # windows with so many bytes before their first whole block
+        own = np.flatnonzero(-starts % 8 == head)
+        if not len(own):
+            continue
+        first = (starts[own] + head) // 8
+        order = np.argsort(place[first])
+        own, first = own[order], first[order]
+        # Neighbours in the array that agree on the rest of the window are one class; the bytes before it tell classes apart.
+        full, rest = divmod(window - head, 8)
+        alike = np.arange(1, len(first))
+        for k in range(full):
+            alike = alike[blocks[first[alike] + k] == blocks[first[alike - 1] + k]]
+        if rest:
+            cut = np.uint64(64 - 8 * rest)
+            alike = alike[blocks[first[alike] + full] >> cut == blocks[first[alike - 1] + full] >> cut]
+        new = np.ones(len(first), np.int64)
+        new[alike] = 0
+        group = np.cumsum(new)
+        if head:
+            before = blocks[first - 1] & np.uint64((1 << 8 * head) - 1)
+            order = np.lexsort((before, group))
+            change = (np.diff(group[order]) != 0) | (before[order[1:]] != before[order[:-1]])
+            group = np.empty_like(group)
+            group[order] = np.cumsum(np.r_[True, change])
+        same[own] = group + used
+        used += len(own)
+    return same
 
 
 def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:

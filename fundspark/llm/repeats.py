@@ -35,8 +35,9 @@ SLICE_BITS = 20
 #: Units indexed at once, and distinct texts of an anchor from which it is dealt out by windows.
 INDEX_UNITS, GROUP_TEXTS = 1 << 20, 2_000
 
-#: Texts -> for each window of each text, in order, a number that equal windows share.
-Index = Callable[[Sequence[bytes], int], np.ndarray]
+#: Texts, the window's length and where each text's anchor begins -> for each window of each text, in order, a
+#: number that equal windows share.  Equal windows have the anchor at the same place.
+Index = Callable[[Sequence[bytes], int, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def _powers(base: int) -> np.ndarray:
 
 
 def segments(values: np.ndarray, window: int, anchor: int) -> np.ndarray:
-    """Columns ``anchor hash, content hash, start, windows`` of a text's segments (as unsigned numbers)."""
+    """Columns ``anchor hash, content hash, start, windows, units before the anchor`` of a text's segments (as unsigned numbers)."""
     step, found = (1 << SLICE_BITS) - window, []
     for at in range(0, max(0, len(values) - window + 1), step):
         part = values[at:at + step + window - 1]
@@ -94,8 +95,8 @@ def segments(values: np.ndarray, window: int, anchor: int) -> np.ndarray:
         starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
         counts = np.diff(np.r_[starts, windows])
         found.append(np.stack([grams[least[starts].astype(np.int64)], hashed(starts, starts + counts - 1 + window),
-                               (starts + at).astype(np.uint64), counts.astype(np.uint64)]))
-    return np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.uint64)
+                               (starts + at).astype(np.uint64), counts.astype(np.uint64), least[starts] - starts.astype(np.uint64)]))
+    return np.concatenate(found, axis=1) if found else np.zeros((5, 0), np.uint64)
 
 
 def _version() -> Column:
@@ -110,16 +111,17 @@ def _segment_rows(units: Units):
             if not found:
                 continue
             rows = pa.array(np.repeat(np.arange(len(found)), [f.shape[1] for f in found]))
-            anchor, content, start, n = np.concatenate(found, axis=1).view(np.int64)
+            anchor, content, start, n, lead = np.concatenate(found, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(anchor), pa.array(content),
-                                              pa.array(start), pa.array(n.astype(np.int32))], ["doc_id", "version", "anchor", "content", "start", "n"])
+                                              pa.array(start), pa.array(n.astype(np.int32)), pa.array(lead.astype(np.int32))],
+                                             ["doc_id", "version", "anchor", "content", "start", "n", "lead"])
 
     return run
 
 
 def _cut_texts(units: Units):
     """Documents with the segments to compare -> the segments' texts, or their single windows for large groups."""
-    names = ["shard", "anchor", "content", "doc_id", "version", "start", "skip", "text"]
+    names = ["shard", "anchor", "content", "doc_id", "version", "start", "skip", "lead", "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,8 +135,8 @@ def _cut_texts(units: Units):
                     for skip, size in parts:
                         cut = units.join(text[a + skip:a + skip + size - 1 + units.window])
                         shard = xxhash.xxh64_intdigest(cut) - (1 << 63) if s["large"] else s["anchor"]
-                        out.append((shard, s["anchor"], s["content"], doc, version, a + skip, skip, cut))
-                kinds = [pa.int64()] * 4 + [pa.int32(), pa.int64(), pa.int32(), pa.binary()]
+                        out.append((shard, s["anchor"], s["content"], doc, version, a + skip, skip, s["lead"] - skip, cut))
+                kinds = [pa.int64()] * 4 + [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
 
     return run
@@ -145,7 +147,7 @@ def _compared(units: Units, index: Index, limit: int):
     def repeated(t: pa.Table) -> pa.RecordBatch:
         texts = t.column("text").to_pylist()
         sizes = np.array([(len(x.split()) if units.words else len(x)) - units.window + 1 for x in texts])
-        same = index(texts, units.window)
+        same = index(texts, units.window, t.column("lead").to_numpy())
         row = np.repeat(np.arange(len(texts)), sizes)
         inner = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         doc = t.column("doc_id").fill_null(-(1 << 63)).to_numpy()[row]
@@ -187,21 +189,21 @@ def repeated_ranges(docs: DataFrame, units: Units, index: Index) -> DataFrame:
     """``doc_id, version, ranges``: the units ``[lo, hi)`` of each document that an earlier equal window covers."""
     ship_package(docs.sparkSession)
     keyed = docs.select("doc_id", _version().alias("version"), "text")
-    rows = keyed.mapInArrow(_segment_rows(units), "doc_id long, version int, anchor long, content long, start long, n int")
+    rows = keyed.mapInArrow(_segment_rows(units), "doc_id long, version int, anchor long, content long, start long, n int, lead int")
     # Counts are combined before their shuffle, and the planner can split a common anchor's rows in the join.
     groups = rows.groupBy("anchor").agg(F.count("*").alias("c"), (F.min("content") == F.max("content")).alias("alike")).where("c > 1")
     shared = materialize(rows.join(groups.select("anchor", "alike"), "anchor"), "shared")
 
     first = F.min(F.struct("doc_id", "version", "start")).alias("first")
-    texts = materialize(shared.groupBy("anchor", "content", "n", "alike").agg(first), "texts")
+    texts = materialize(shared.groupBy("anchor", "content", "n", "lead", "alike").agg(first), "texts")
     open_ = texts.where("NOT alike")
     large = open_.groupBy("anchor").agg((F.count("*") > GROUP_TEXTS).alias("large"))
     wanted = open_.join(large, "anchor").groupBy(F.col("first.doc_id").alias("id"), F.col("first.version").alias("v")).agg(
-        F.collect_list(F.struct("anchor", "content", F.col("first.start").alias("start"), "n", "large")).alias("segments"))
+        F.collect_list(F.struct("anchor", "content", F.col("first.start").alias("start"), "n", "lead", "large")).alias("segments"))
     wanted = materialize(wanted, "wanted")
     found = keyed.join(wanted, keyed["doc_id"].eqNullSafe(wanted["id"]) & (keyed["version"] == wanted["v"]))
     found = found.select("doc_id", "version", "text", "segments").dropDuplicates(["doc_id", "version"])
-    cut = found.mapInArrow(_cut_texts(units), "shard long, anchor long, content long, doc_id long, version int, start long, skip int, text binary")
+    cut = found.mapInArrow(_cut_texts(units), "shard long, anchor long, content long, doc_id long, version int, start long, skip int, lead int, text binary")
     late = cut.repartition("shard").sortWithinPartitions("shard").mapInArrow(
         _compared(units, index, INDEX_UNITS), "anchor long, content long, lo int, hi int")
     late = late.groupBy("anchor", "content").agg(F.collect_list(F.struct("lo", "hi")).alias("late"))

@@ -69,7 +69,7 @@ class FMIndex:
         return lo + shift, hi + shift
 
 
-def equal_windows(texts: Sequence[bytes], window: int) -> np.ndarray:
+def equal_windows(texts: Sequence[bytes], window: int, leads: np.ndarray) -> np.ndarray:
     """A number for each window of ``window`` words of each text; equal windows, and only they, share one."""
     numbers: dict[bytes, int] = {}
     rows = [[numbers.setdefault(w, len(numbers) + 1) for w in t.split()] for t in texts]  # 0 parts the texts
