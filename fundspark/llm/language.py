@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundspark.llm.text import fold_of, read_documents
+from fundspark.llm.text import fold_of, read_documents, small_batches
 from fundspark.session import ship_package
 
 #: Labelled documents of each language that the field is trained on: those with the smallest hash of their id.
@@ -229,8 +229,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(predict(model, (t or "" for t in batch.column(1).to_pylist()))) if batch.num_rows else []
+        for batch in small_batches(batches, 2_000):
+            found = list(predict(model, (t or "" for t in batch.column(1).to_pylist())))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                                              ["doc_id", "lang_pred", "score"])
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.llm.text import read_documents, texts_as_bytes
+from fundspark.llm.text import read_documents, small_batches, texts_as_bytes
 from fundspark.session import ship_package
 
 BASE = 32
@@ -161,7 +161,7 @@ def train_on_corpus(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS) ->
     net = initial()
     for turn in range(rounds):
         def run(batches: Iterator[pa.RecordBatch], start: list[np.ndarray] = net) -> Iterator[pa.RecordBatch]:
-            trained, seen = train_on(start, (g for b in batches for g in _grouped(texts_as_bytes(b.column(0)))), words)
+            trained, seen = train_on(start, (g for b in small_batches(batches) for g in _grouped(texts_as_bytes(b.column(0)))), words)
             flat = np.concatenate([x.ravel() for x in trained]).astype(float)
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat)), pa.int32()), pa.array(flat * seen), pa.array(np.full(len(flat), seen), pa.int64())],
@@ -182,7 +182,7 @@ def with_pseudo_likelihood(docs: DataFrame, net: list[np.ndarray], words: Vocabu
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             at = 0
             for texts in _grouped(texts_as_bytes(batch.column(1))):
                 total, n = log_likelihoods(net, texts, words)

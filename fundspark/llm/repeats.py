@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.llm.text import texts_as_bytes
+from fundspark.llm.text import small_batches, texts_as_bytes
 from fundspark.session import materialize, ship_package
 
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -106,10 +106,8 @@ def _version() -> Column:
 
 def _segment_rows(units: Units):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [segments(units.values(units.cut(t)), units.window, units.anchor) for t in texts_as_bytes(batch.column(2))]
-            if not found:
-                continue
             rows = pa.array(np.repeat(np.arange(len(found)), [f.shape[1] for f in found]))
             anchor, content, start, n, lead = np.concatenate(found, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(anchor), pa.array(content),
@@ -225,7 +223,7 @@ def without_repeats(docs: DataFrame, units: Units, index: Index) -> DataFrame:
     joined = keyed.join(ranges, keyed["doc_id"].eqNullSafe(ranges["id"]) & (keyed["version"] == ranges["v"]), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             out = []
             for text, spans in zip(texts_as_bytes(batch.column(1)), batch.column(2).to_pylist(), strict=True):
                 own, at, kept, removed, runs = units.cut(text), 0, [], 0, 0
@@ -238,8 +236,7 @@ def without_repeats(docs: DataFrame, units: Units, index: Index) -> DataFrame:
                     at = end = max(end, hi)
                 kept.append(own[at:])
                 out.append((len(own), removed, runs, b" ".join(w for k in kept for w in k) if units.words else b"".join(kept)))
-            columns = zip(*out, strict=True) if out else [()] * 4
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True))],
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*out, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True))],
                                              ["doc_id", "n_units", "n_removed", "n_spans", "kept"])
 
     return joined.select("doc_id", "text", "ranges").mapInArrow(run, "doc_id long, n_units long, n_removed long, n_spans long, kept binary")

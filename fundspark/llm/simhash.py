@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.llm.components import connected_components
-from fundspark.llm.text import free_name, read_documents, texts_as_bytes
+from fundspark.llm.text import free_name, read_documents, small_batches, texts_as_bytes
 from fundspark.session import materialize, ship_package
 
 SEED = 42
@@ -58,7 +58,7 @@ def with_fingerprint(docs: DataFrame, shingle: int = 3, out: str = "fingerprint"
     names = [c for c in docs.columns if c != out]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             prints = np.array([fingerprint(t, shingle) for t in texts_as_bytes(batch.column(batch.schema.get_field_index("text")))], np.uint64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints.view(np.int64))], [*names, out])
 

@@ -6,6 +6,8 @@ A *word* is a run of bytes other than the six ASCII spaces (space and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,13 @@ def texts_as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [t or b"" for t in column.cast(kind).to_pylist()]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time, so that a task never holds Python copies of a whole batch of texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def fold_of(key: Column | str, folds: int) -> Column:
     """A stable fold 0..folds-1 of each row: crc32 of the key as text (a null key is the empty text)."""
     col = F.col(key) if isinstance(key, str) else key

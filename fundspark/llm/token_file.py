@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundspark.llm.text import read_documents, texts_as_bytes
+from fundspark.llm.text import read_documents, small_batches
 from fundspark.llm.words import WordEncoder
 from fundspark.session import ship_package, work_path
 
@@ -74,17 +74,15 @@ def _chunks(tokenizer, bits: bool):
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)],
                                               [c.split()[0] for c in CHUNKS.split(", ")])
 
-        for batch in batches:
-            names = batch.column(0).to_pylist()
-            for at in range(0, len(names), 500):
-                texts = [t.decode() for t in texts_as_bytes(batch.column(1).slice(at, 500))]
-                for name, coded in zip(names[at:at + 500], encoder.encode(texts), strict=True):
-                    ids.append(name)
-                    held.append(coded + end)
-                    size += len(coded) // 4 + 1
-                    if size >= CHUNK:
-                        yield row()
-                        chunk, start, ids, held, size = chunk + 1, start + size, [], [], 0
+        for batch in small_batches(batches):
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for name, coded in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                ids.append(name)
+                held.append(coded + end)
+                size += len(coded) // 4 + 1
+                if size >= CHUNK:
+                    yield row()
+                    chunk, start, ids, held, size = chunk + 1, start + size, [], [], 0
         if held:
             yield row()
 

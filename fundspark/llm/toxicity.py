@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.llm.text import fold_of, free_name, read_documents, texts_as_bytes
+from fundspark.llm.text import fold_of, free_name, read_documents, small_batches, texts_as_bytes
 from fundspark.session import ship_package
 
 #: Labelled documents of each class that the classifier is fitted on: those with the smallest hash of their id.
@@ -168,9 +168,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, out: str = "score") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gains = model.scorer()
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = texts_as_bytes(batch.column(names.index("text")))
-            found = model.probability(np.array(list(map(gains, texts)))) if texts else np.zeros(0)
+            found = model.probability(np.array(list(map(gains, texts))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*names, out])
 
     return kept.mapInArrow(run, kept.withColumn(out, F.lit(0.0)).schema)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import re
+import json
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 #: Words kept in a worker's memory, at about 150 bytes each.
 KEPT_WORDS = 600_000
-#: Spaces where a text can't be cut into words that are encoded alone: next to another space, or at an end.
-JOINED = re.compile(r"^\s|\s$| \s|\s ")
 
 
 class WordEncoder:
@@ -19,15 +18,20 @@ class WordEncoder:
 
     A byte-level tokenizer never merges across a single space between two words: the space begins the
     next token.  So a text is the sum of its words, and those unseen so far are encoded together, in one
-    call, and told apart by the tokens that begin with a space.
+    call, and told apart by the tokens that begin with a space.  A text with other white space next to a space
+    is encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        model = {k: v for k, v in json.loads(tokenizer_json)["model"].items() if k != "type" and v is not None}
+        model["merges"] = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        # Its own cache of words is of no use, as each word comes once.
+        self.tokenizer.model = BPE(**model, cache_capacity=0)
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # its sign for a space
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
 
     @staticmethod
     @lru_cache(maxsize=1)
@@ -37,16 +41,24 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        parts = [[t] if JOINED.search(t) else t.split(" ") for t in texts]
+        parts = [t.split(" ") for t in texts]
         known = self.known
         new = list(set().union(*(p[1:] for p in parts)) - known.keys())
-        if new:
-            ids = np.array(self.tokenizer.encode(" " + " ".join(new), add_special_tokens=False).ids, "<u4")
+        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        if plain:
+            [found] = self.tokenizer.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
             cuts, raw = [*np.flatnonzero(self.spaced[ids]).tolist(), len(ids)], ids.tobytes()
-            known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(new, cuts[:-1], cuts[1:], strict=True))
-        heads = self.tokenizer.encode_batch([p[0] for p in parts], add_special_tokens=False)
-        coded = [np.array(h.ids, "<u4").tobytes() + b"".join(map(known.__getitem__, p[1:]))
-                 for h, p in zip(heads, parts, strict=True)]
+            known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(plain, cuts[:-1], cuts[1:], strict=True))
+        if len(plain) < len(new):
+            known.update(dict.fromkeys(set(new).difference(plain)))
+        heads = self.tokenizer.encode_batch_fast([p[0] for p in parts], add_special_tokens=False)
+        coded = []
+        for text, part, head in zip(texts, parts, heads, strict=True):
+            rest = list(map(known.__getitem__, part[1:]))
+            if rest and (None in rest or not part[0] or part[0][-1].isspace()):
+                head, rest = self.tokenizer.encode(text, add_special_tokens=False), []
+            coded.append(np.array(head.ids, "<u4").tobytes() + b"".join(rest))
         if len(known) > KEPT_WORDS:
             for word in new:
                 del known[word]
