@@ -101,43 +101,48 @@ def suffix_array(text: np.ndarray) -> list[int]:
 def equal_windows(texts: Sequence[bytes], window: int, leads: np.ndarray) -> np.ndarray:
     """A number for each window of ``window`` bytes of each text; equal windows, and only they, share one.
 
-    The suffixes are those of a text of blocks, eight bytes each, that keep the order of the bytes.  Every
-    text is shifted so that its anchor begins a block: then equal windows are cut into equal blocks.
+    The suffixes are those of a text of 16-byte blocks, numbered in the order of their bytes.  Every text is
+    shifted so that its anchor begins a block: then equal windows are cut into equal blocks.
     """
-    shifts = -np.asarray(leads, np.int64) % 8
+    shifts = -np.asarray(leads, np.int64) % 16
     sizes = np.array([len(t) for t in texts], np.int64)
-    padded = (shifts + sizes + 7) // 8 * 8 + 8  # a block of zeros parts the texts
+    padded = (shifts + sizes + 15) // 16 * 16 + 16  # a block of zeros parts the texts
     raw = b"".join(bytes(s) + t + bytes(p - s - len(t)) for s, p, t in zip(shifts.tolist(), padded.tolist(), texts, strict=True))
-    blocks = np.frombuffer(raw, ">u8").astype(np.uint64)
-    place = np.empty(len(blocks), np.int64)
-    place[suffix_array(blocks)] = np.arange(len(blocks))
+    halves = np.frombuffer(raw, ">u8").astype(np.uint64)
+    left, right = halves[::2], halves[1::2]
+    order = np.lexsort((right, left))
+    number = np.empty(len(left), np.int64)
+    number[order] = np.cumsum(np.r_[True, (np.diff(left[order]) != 0) | (np.diff(right[order]) != 0)])
+    place = np.empty(len(left), np.int64)
+    place[suffix_array(number)] = np.arange(len(left))
 
     counts = np.maximum(sizes - window + 1, 0)
     begins = np.cumsum(padded) - padded + shifts
     starts = np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
     same, used = np.empty(len(starts), np.int64), 0
-    for head in range(8):  # windows with so many bytes before their first whole block
-        own = np.flatnonzero(-starts % 8 == head)
+    for head in range(16):  # windows with so many bytes before their first whole block
+        own = np.flatnonzero(-starts % 16 == head)
         if not len(own):
             continue
-        first = (starts[own] + head) // 8
+        first = (starts[own] + head) // 16
         order = np.argsort(place[first])
-        own, first = own[order], first[order]
+        own, first = own[order], first[order] * 2
         # Neighbours in the array that agree on the rest of the window are one class; the bytes before it tell classes apart.
         full, rest = divmod(window - head, 8)
         alike = np.arange(1, len(first))
         for k in range(full):
-            alike = alike[blocks[first[alike] + k] == blocks[first[alike - 1] + k]]
+            alike = alike[halves[first[alike] + k] == halves[first[alike - 1] + k]]
         if rest:
             cut = np.uint64(64 - 8 * rest)
-            alike = alike[blocks[first[alike] + full] >> cut == blocks[first[alike - 1] + full] >> cut]
+            alike = alike[halves[first[alike] + full] >> cut == halves[first[alike - 1] + full] >> cut]
         new = np.ones(len(first), np.int64)
         new[alike] = 0
         group = np.cumsum(new)
         if head:
-            before = blocks[first - 1] & np.uint64((1 << 8 * head) - 1)
-            order = np.lexsort((before, group))
-            change = (np.diff(group[order]) != 0) | (before[order[1:]] != before[order[:-1]])
+            near = halves[first - 1] & np.uint64((1 << 8 * min(head, 8)) - 1)
+            far = halves[first - 2] & np.uint64((1 << 8 * (head - 8)) - 1) if head > 8 else np.zeros_like(near)
+            order = np.lexsort((near, far, group))
+            change = (np.diff(group[order]) != 0) | (np.diff(near[order]) != 0) | (np.diff(far[order]) != 0)
             group = np.empty_like(group)
             group[order] = np.cumsum(np.r_[True, change])
         same[own] = group + used

@@ -33,7 +33,7 @@ BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 #: Units hashed at once; positions within fit into the low bits of a hash.
 SLICE_BITS = 20
 #: Units indexed at once, and distinct texts of an anchor from which it is dealt out by windows.
-INDEX_UNITS, GROUP_TEXTS = 1 << 20, 2_000
+INDEX_UNITS, GROUP_TEXTS = 1 << 19, 2_000
 
 #: Texts, the window's length and where each text's anchor begins -> for each window of each text, in order, a
 #: number that equal windows share.  Equal windows have the anchor at the same place.
@@ -189,14 +189,13 @@ def repeated_ranges(docs: DataFrame, units: Units, index: Index) -> DataFrame:
     keyed = docs.select("doc_id", _version().alias("version"), "text")
     rows = keyed.mapInArrow(_segment_rows(units), "doc_id long, version int, anchor long, content long, start long, n int, lead int")
     # Counts are combined before their shuffle, and the planner can split a common anchor's rows in the join.
-    groups = rows.groupBy("anchor").agg(F.count("*").alias("c"), (F.min("content") == F.max("content")).alias("alike")).where("c > 1")
-    shared = materialize(rows.join(groups.select("anchor", "alike"), "anchor"), "shared")
+    groups = rows.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = materialize(rows.join(groups, "anchor"), "shared")
 
     first = F.min(F.struct("doc_id", "version", "start")).alias("first")
-    texts = materialize(shared.groupBy("anchor", "content", "n", "lead", "alike").agg(first), "texts")
-    open_ = texts.where("NOT alike")
-    large = open_.groupBy("anchor").agg((F.count("*") > GROUP_TEXTS).alias("large"))
-    wanted = open_.join(large, "anchor").groupBy(F.col("first.doc_id").alias("id"), F.col("first.version").alias("v")).agg(
+    texts = materialize(shared.groupBy("anchor", "content", "n", "lead").agg(first), "texts")
+    different = texts.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > GROUP_TEXTS).alias("large"))
+    wanted = texts.join(different, "anchor").groupBy(F.col("first.doc_id").alias("id"), F.col("first.version").alias("v")).agg(
         F.collect_list(F.struct("anchor", "content", F.col("first.start").alias("start"), "n", "lead", "large")).alias("segments"))
     wanted = materialize(wanted, "wanted")
     found = keyed.join(wanted, keyed["doc_id"].eqNullSafe(wanted["id"]) & (keyed["version"] == wanted["v"]))

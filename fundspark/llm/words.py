@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 #: Words kept in a worker's memory, at about 150 bytes each.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -43,7 +43,7 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         parts = [t.split(" ") for t in texts]
         known = self.known
-        new = list(set().union(*(p[1:] for p in parts)) - known.keys())
+        new = list(set().union(*parts) - known.keys())
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         if plain:
             [found] = self.tokenizer.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)
