@@ -18,7 +18,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from fundspark.session import release_stored_tables
+from fundspark.session import job_tables
 from fundspark.sources.files import write_result
 
 
@@ -42,10 +42,9 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(importlib.import_module(f"fundspark.{module_name}"), func_name)
     params = dict(p.split("=", 1) for p in args.param)
     spark = SparkSession.builder.appName(f"fundspark {func_name}").getOrCreate()
-    df = job(spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
-    write_result(df, args.out_path, fmt=args.format)
-    # The result is written: the intermediate tables it was built from can go.
-    release_stored_tables(spark)
+    with job_tables(spark):
+        df = job(spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
+        write_result(df, args.out_path, fmt=args.format)
 
 
 if __name__ == "__main__":

@@ -26,6 +26,14 @@ def decay_weights(scores: DataFrame, date_col: str = "as_of", rate: float = DEFA
     )
 
 
+def own_weights(scores: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
+    """Add ``weight = exp(-rate * age)`` with the age counted from the ticker's own latest date."""
+    latest = scores.groupBy(F.col("ticker").alias("_ticker")).agg(F.max("as_of").alias("_latest"))
+    aged = scores.join(latest, scores["ticker"].eqNullSafe(latest["_ticker"]))
+    weight = F.exp(F.lit(-float(rate)) * F.datediff("_latest", "as_of"))
+    return aged.withColumn("weight", weight).drop("_ticker", "_latest")
+
+
 # Weighted sums are accumulated as exact decimals: a floating-point sum
 # depends on the order in which partial sums meet after the shuffle, and the
 # growth label compares these means with a quantile of themselves, so every
@@ -64,5 +72,10 @@ def decayed_means(weighted: DataFrame, key: str = "ticker", metrics: Sequence[st
 
 
 def decayed_fund_metrics(clean_scores: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
-    """Per fund: decayed ret_1y, sharpe_z, vol_z, drawdown_z and its row count."""
-    return decayed_means(decay_weights(clean_scores, rate=rate))
+    """Per fund: decayed ret_1y, sharpe_z, vol_z, drawdown_z and its row count.
+
+    Ages count from the fund's own latest snapshot.  The means are the same as
+    with ages from the table's latest date (all weights of a fund differ by
+    one factor), and the newest weight is always 1, however old the fund's data.
+    """
+    return decayed_means(own_weights(clean_scores, rate))

@@ -53,11 +53,11 @@ def f1_of_class1(tp: Column, fp: Column, fn: Column) -> Column:
 
 def binary_metrics(df: DataFrame, actual: str = "actual", predicted: str = "predicted",
                    weight: str | None = None, group_by: Sequence[str] = ()) -> DataFrame:
-    """n_rows, confusion counts, accuracy and F1 of class 1 (accuracy 1 on no rows)."""
+    """n_rows, confusion counts, accuracy and F1 of class 1 (accuracy is null over no rows)."""
     c = confusion_counts(df, actual, predicted, weight, group_by)
     return c.select(
         *group_by, "n_rows", "tp", "fp", "fn", "tn",
-        F.coalesce(F.try_divide(F.col("tp") + F.col("tn"), F.col("n_rows")).cast("double"), F.lit(1.0)).alias("accuracy"),
+        F.try_divide(F.col("tp") + F.col("tn"), F.col("n_rows")).cast("double").alias("accuracy"),
         f1_of_class1(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"),
     )
 

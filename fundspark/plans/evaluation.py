@@ -136,7 +136,7 @@ FROM training_rows WHERE amount IS NOT NULL AND sharpe_z IS NOT NULL"""
 
 BINARY_METRICS_SQL = _SCORED_SEGMENTS + """
 SELECT n_rows, tp, fp, fn, tn,
-       CASE WHEN n_rows = 0 THEN 1.0 ELSE (tp + tn) / n_rows END AS accuracy,
+       (tp + tn) / nullif(n_rows, 0) AS accuracy,
        CASE WHEN 2 * tp + fp + fn = 0 THEN 1.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1
 FROM counts"""
 

@@ -8,10 +8,14 @@ one copy of the output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fundspark.operators import cleaning
+from fundspark.operators.frames import conform_columns
 from fundspark.plans.base import FundTables
 from fundspark.plans.sql_views import CLEAN_DIVIDENDS, CLEAN_PRICES, CLEAN_SCORES, CLEAN_SECURITIES, NORMALIZED_TICKER, with_views
-from fundspark.sources.files import write_result
+from fundspark.sources.files import KOREAN_LEGACY_CHARSET, read_csv_encoded, write_result
+from fundspark.sources.tables import RAW_SCHEMAS
 
 
 def fund_scores_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +44,48 @@ def holdings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FundTables(spark, tables_dir).positions.select("portfolio_id", "ticker", "value", "n_lots")
 
 
+#: Header names of the fund code in each extract; all other columns are found by their own names.
+CODE_COLUMNS = {"fund_scores": ["ETF_IEM_CD", "ETF_TCK_CD"], "dividends": ["ETF_TCK_CD"], "securities": ["TCK_IEM_CD"]}
+
+
+def read_extract(spark: SparkSession, path: str, table: str, encoding: str = "UTF-8") -> DataFrame:
+    """One CSV extract with the columns and types of its raw table; headers may come in any case and order."""
+    schema = spark.createDataFrame([], RAW_SCHEMAS[table]).schema
+    names = {f.name: CODE_COLUMNS[table] if f.name == "ticker" else f.name for f in schema}
+    if encoding.upper() == "UTF-8":
+        raw = spark.read.option("header", "true").csv(path)
+    else:
+        raw = read_csv_encoded(spark, path, encoding, infer=False)
+    found = conform_columns(raw, names)
+    return found.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
+
+
+def ingest_csv_extracts(spark: SparkSession, scores_csv: str, dividends_csv: str, securities_csv: str, out_dir: str,
+                        master_encoding: str = KOREAN_LEGACY_CHARSET) -> DataFrame:
+    """Load the raw CSV extracts into clean tables under ``out_dir``, and list what they hold on each fund.
+
+    Rows with malformed dates go to the quarantine tables beside them.
+    """
+    scores = cleaning.clean_fund_scores(read_extract(spark, scores_csv, "fund_scores"))
+    dividends = cleaning.clean_dividends(read_extract(spark, dividends_csv, "dividends"))
+    securities = cleaning.clean_securities(read_extract(spark, securities_csv, "securities", master_encoding))
+    tables = {"fund_scores": scores.clean, "fund_scores_quarantine": scores.quarantine, "dividends": dividends.clean,
+              "dividends_quarantine": dividends.quarantine, "securities": securities}
+    stored = {name: spark.read.parquet(write_result(df, f"{out_dir}/{name}")) for name, df in tables.items()}
+    rows = None
+    for kind, name, date, sector in (("n_snapshots", "fund_scores", "as_of", None), ("n_payments", "dividends", "ex_date", None),
+                                     ("n_listings", "securities", None, "sector")):
+        part = stored[name].select(
+            "ticker", F.lit(kind).alias("kind"), (F.col(date) if date else F.lit(None).cast("date")).alias("date"),
+            (F.col(sector) if sector else F.lit(None).cast("string")).alias("sector"))
+        rows = part if rows is None else rows.unionByName(part)
+    count = lambda kind: F.count_if(F.col("kind") == kind).alias(kind)
+    latest = lambda kind, name: F.max(F.when(F.col("kind") == kind, F.col("date"))).alias(name)
+    return rows.where("ticker <> ''").groupBy("ticker").agg(
+        count("n_snapshots"), count("n_payments"), count("n_listings"), latest("n_snapshots", "last_as_of"),
+        latest("n_payments", "last_ex_date"), F.sort_array(F.collect_set("sector")).alias("sectors"))
+
+
 def write_fund_scores(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Write clean snapshots and quarantined raw rows under ``out_dir``."""
     t = FundTables(spark, tables_dir)

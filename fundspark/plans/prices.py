@@ -83,9 +83,10 @@ def price_panel(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | N
 
 def aligned_prices(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None,
                    start: str = PORTFOLIO_WINDOW[0], end: str = PORTFOLIO_WINDOW[1]) -> DataFrame:
-    """Tickers on the union of their trading dates, last price carried over gaps."""
+    """Tickers (all by default) on the union of their trading dates, last price carried over gaps."""
     t = FundTables(spark, tables_dir)
-    aligned = ts.calendar_returns(_bars_of(t, universe_frame(t, tickers, start, end), start, end))
+    bars = ts.in_range(t.prices, start, end) if tickers is None else _bars_of(t, universe_frame(t, tickers), start, end)
+    aligned = ts.calendar_returns(bars)
     return aligned.select("ticker", "trade_date", "adj_close", "filled")
 
 
@@ -228,7 +229,8 @@ PRICE_RANGE_SQL = "WITH " + CLEAN_PRICES + f"""
 SELECT ticker, trade_date, open, high, low, close, adj_close, volume FROM clean_prices
 WHERE trade_date >= DATE '{PORTFOLIO_WINDOW[0]}' AND trade_date < DATE '{PORTFOLIO_WINDOW[1]}'"""
 
-ALIGNED_PRICES_SQL = _PANEL_VIEWS + "SELECT ticker, trade_date, adj_close, filled FROM aligned"
+_ALL_TICKERS = "universe AS (SELECT DISTINCT ticker FROM clean_prices)"
+ALIGNED_PRICES_SQL = "WITH " + ",".join([CLEAN_PRICES, _ALL_TICKERS, _calendar_sql(*PORTFOLIO_WINDOW)]) + "\nSELECT ticker, trade_date, adj_close, filled FROM aligned"
 
 PANEL_RETURNS_SQL = _PANEL_VIEWS + "SELECT ticker, trade_date, ret FROM panel"
 

@@ -21,7 +21,7 @@ from fundspark.operators import splits
 from fundspark.plans import funds
 from fundspark.plans.base import FundTables
 from fundspark.plans.evaluation import SEGMENT_TEST_FRACTION, SPLIT_SEED
-from fundspark.session import work_path
+from fundspark.session import materialize, work_path
 
 log = logging.getLogger(__name__)
 
@@ -50,18 +50,12 @@ def fit_and_score(train: DataFrame, rows: DataFrame, **forest) -> tuple[DataFram
     candidates = train.where(trees.complete(train, SEGMENT_FEATURES))
     n_train = candidates.count()
     if n_train == 0:
-        log.warning("segment classifier: no complete training rows; predictions are null")
-        return rows.withColumn("probability", F.lit(None).cast("double")).withColumn(
-            "predicted", F.lit(None).cast("int")
-        ), None
+        log.warning("segment classifier: no complete training rows; every row gets the training rows' class shares")
+        share = train.agg(F.coalesce(F.avg("segment"), F.lit(0.0)).alias("probability"))
+        return rows.crossJoin(F.broadcast(share)).withColumn("predicted", (F.col("probability") > 0.5).cast("int")), None
     complete_train = trees.canonical_layout(candidates, ["div_id", "ticker"], trees.train_partitions(n_train))
     model = trees.forest_classifier(SEGMENT_FEATURES, "segment", **forest).fit(complete_train)
-    scored = model.transform(rows)
-    # A training set of one class yields one probability: class 1 then has 0.
-    probs = F.try_element_at(trees.vector_to_array("_probability"), F.lit(2))
-    scored = scored.withColumn("probability", F.coalesce(probs, F.lit(0.0)))
-    scored = scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
-    return trees.drop_model_columns(scored), model
+    return score_rows(model, rows), model
 
 
 def fit_segment_classifier(t: FundTables, model_path: str | None = None) -> SegmentFit:
@@ -78,11 +72,23 @@ def segment_classifier_fit(spark: SparkSession, tables_dir: str, model_path: str
     return fit.scored.select("div_id", "ticker", "segment", "predicted", "probability", "is_test")
 
 
+def score_with_segment_model(rows: DataFrame, model_path: str) -> DataFrame:
+    """Add ``probability`` and ``predicted`` to rows with the four metrics, by a model that an earlier job saved."""
+    return score_rows(PipelineModel.load(model_path), rows)
+
+
+def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    # A training set of one class yields one probability: class 1 then has 0.
+    probs = F.try_element_at(trees.vector_to_array("_probability"), F.lit(2))
+    scored = model.transform(rows).withColumn("probability", F.coalesce(probs, F.lit(0.0)))
+    return trees.drop_model_columns(scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int")))
+
+
 def cross_validate(t: FundTables, k: int = N_FOLDS) -> DataFrame:
     """Refit on k-1 folds and score the held-out fold, for every fold."""
     rows = funds.labelled_payment_rows(t)
     folded = splits.stratified_folds(rows, "segment", [F.col("div_id").asc(), F.col("market_cap").asc_nulls_first()], k)
-    folded = folded.persist()
+    folded = materialize(folded, "folds")
     parts = []
     for fold in range(k):
         scored, _ = fit_and_score(folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold))

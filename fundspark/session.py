@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,8 +55,22 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/fundspark-{name}-{uuid.uuid4().hex}"
 
 
-# Intermediate tables written by ``materialize`` in this process, in order.
-_STORED: list[str] = []
+# Intermediate tables written by ``materialize``, in order: those of the current job, or else of the process.
+_STORED: ContextVar[list[str]] = ContextVar("stored_tables", default=[])
+
+
+@contextmanager
+def job_tables(spark: SparkSession) -> Iterator[None]:
+    """Give the job in a ``with`` block its own stored tables, and remove only these when it ends.
+
+    Jobs that share an application can then finish in any order.
+    """
+    token = _STORED.set([])
+    try:
+        yield
+    finally:
+        release_stored_tables(spark)
+        _STORED.reset(token)
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
@@ -68,7 +83,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     :func:`release_stored_tables` can remove it once results are written.
     """
     path = work_path(df.sparkSession, f"stored-{name}")
-    _STORED.append(path)
+    _STORED.get().append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -85,12 +100,13 @@ def release_stored_tables(spark: SparkSession) -> list[str]:
 
     Call it after the results that read them have been written: a DataFrame
     returned by a job may still read these folders until then.  Only folders
-    created by ``materialize`` in this process are touched (saved models and
+    created by ``materialize`` in this job (or process) are touched (saved models and
     streaming outputs are results and stay).  Returns the removed paths.
     """
     removed = []
-    while _STORED:
-        path = _STORED.pop()
+    stored = _STORED.get()
+    while stored:
+        path = stored.pop()
         if _delete(spark, path):
             removed.append(path)
     return removed

@@ -28,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
 
 def read_csv_encoded(spark: SparkSession, path: str, encoding: str = KOREAN_LEGACY_CHARSET,
-                     schema: str | None = None) -> DataFrame:
+                     schema: str | None = None, infer: bool = True) -> DataFrame:
     """Read a CSV in a legacy encoding such as the Korean security master.
 
     Spark 4 only accepts a short list of charsets unless
@@ -37,7 +37,7 @@ def read_csv_encoded(spark: SparkSession, path: str, encoding: str = KOREAN_LEGA
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     reader = spark.read.option("header", "true").option("encoding", encoding)
-    df = reader.option("inferSchema", "true" if schema is None else "false").csv(path)
+    df = reader.option("inferSchema", "true" if schema is None and infer else "false").csv(path)
     df = df.toDF(*[c.lower() for c in df.columns])
     if schema is None:
         return df

@@ -12,13 +12,12 @@ from fundspark.functions.text import normalize_ticker
 from fundspark.operators import cleaning, context, timeseries as ts
 from fundspark.operators.briefs import latest_replies
 from fundspark.operators.cleaning import SCORE_METRICS, nan_to_null
-from fundspark.operators.decay import DECAYED_METRICS, DEFAULT_RATE
+from fundspark.operators.decay import DECAYED_METRICS, DEFAULT_RATE, exact_sum, own_weights
 from fundspark.functions.dates import parse_compact_date
 from fundspark.session import stored_for_block, work_path
 from fundspark.plans.ingest import PRICES_INGEST_SQL
 from fundspark.streaming.common import read_loads, read_table_state, run_available, table_exists, upsert
 
-DECAY_ANCHOR = "2000-01-01"
 
 
 # --- prices -----------------------------------------------------------------
@@ -191,13 +190,6 @@ def dividends_stream_dedup(spark: SparkSession, tables_dir: str, out_dir: str |
 
 # --- decayed fund metrics ---------------------------------------------------
 
-def anchored_weight(as_of: str, rate: float, anchor: str = DECAY_ANCHOR):
-    """``exp(rate * days since anchor)``: proportional to ``exp(-rate * age)``
-    for every latest date, so a weighted mean needs no re-weighting when a
-    newer snapshot arrives."""
-    return F.exp(F.lit(float(rate)) * F.datediff(F.col(as_of), F.lit(anchor).cast("date")))
-
-
 def start_decayed_stream(spark: SparkSession, source_dir: str, out_dir: str, files_glob: str | None = None,
                          rate: float = DEFAULT_RATE):
     """Two queries over the snapshot loads: quarantine of malformed rows
@@ -211,19 +203,19 @@ def start_decayed_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
     clean = parsed.where(F.col("_as_of").isNotNull()).select(
         normalize_ticker("ticker").alias("ticker"), F.col("_as_of").alias("as_of"), *[nan_to_null(c) for c in SCORE_METRICS]
     ).dropDuplicates()
-    w = anchored_weight("as_of", rate)
-    aggs = [F.sum(w).alias("_sw"), F.count(F.lit(1)).alias("n_rows")]
+    # Sums per fund and date: weights are applied on output, from the fund's latest date, so none can overflow.
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
     for m in DECAYED_METRICS:
-        aggs += [F.sum(w * F.col(m)).alias(f"_swx_{m}"), F.count(m).alias(f"_n_{m}")]
-    state = clean.groupBy("ticker").agg(*aggs)
+        aggs += [exact_sum(F.col(m)).alias(m), F.count(m).alias(f"_n_{m}")]
+    state = clean.groupBy("ticker", "as_of").agg(*aggs)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = batch.select(
-            "ticker",
-            *[F.when(F.col(f"_n_{m}") == F.col("n_rows"), F.try_divide(F.col(f"_swx_{m}"), F.col("_sw"))).alias(m)
-              for m in DECAYED_METRICS],
-            "n_rows",
-        )
+        sums = own_weights(batch, rate).groupBy("ticker").agg(
+            exact_sum(F.col("weight") * F.col("n_rows")).alias("_sw"), F.sum("n_rows").alias("_rows"),
+            *[exact_sum(F.col("weight") * F.col(m)).alias(m) for m in DECAYED_METRICS],
+            *[F.sum(f"_n_{m}").alias(f"_n_{m}") for m in DECAYED_METRICS])
+        means = [F.when(F.col(f"_n_{m}") == F.col("_rows"), F.try_divide(F.col(m), F.col("_sw"))).alias(m) for m in DECAYED_METRICS]
+        result = sums.select("ticker", *means, F.col("_rows").alias("n_rows"))
         result.write.mode("overwrite").parquet(f"{out_dir}/decayed")
 
     metrics = (state.writeStream.outputMode("complete").foreachBatch(write)
