@@ -150,10 +150,14 @@ def _compared(units: Units, index: Index, limit: int):
         inner = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         doc = t.column("doc_id").fill_null(-(1 << 63)).to_numpy()[row]
         start = t.column("start").to_numpy()[row] + inner
-        order = np.lexsort((start, t.column("version").to_numpy()[row], doc, same))
+        version = t.column("version").to_numpy()[row]
+        order = np.lexsort((start, version, doc, same))
         late = np.zeros(len(row), bool)
-        late[order[1:]] = same[order[1:]] == same[order[:-1]]
-        edge = np.diff(np.r_[0, (late & (inner >= 0)).astype(np.int8), 0])
+        here, before = order[1:], order[:-1]
+        # A row that is there twice brings its texts twice: they do not repeat each other.
+        other = (doc[here] != doc[before]) | (version[here] != version[before]) | (start[here] != start[before])
+        late[here] = (same[here] == same[before]) & other
+        edge = np.diff(np.r_[0, late.astype(np.int8), 0])
         lo = np.flatnonzero(late & ((inner == 0) | (edge[:-1] == 1)))
         last = np.r_[inner[1:] == 0, True]
         hi = np.flatnonzero(late & (last | (edge[1:] == -1)))
@@ -199,8 +203,7 @@ def repeated_ranges(docs: DataFrame, units: Units, index: Index) -> DataFrame:
         F.collect_list(F.struct("anchor", "content", F.col("first.start").alias("start"), "n", "lead", "large")).alias("segments"))
     wanted = materialize(wanted, "wanted")
     found = keyed.join(wanted, keyed["doc_id"].eqNullSafe(wanted["id"]) & (keyed["version"] == wanted["v"]))
-    found = found.select("doc_id", "version", "text", "segments").dropDuplicates(["doc_id", "version"])
-    cut = found.mapInArrow(_cut_texts(units), "shard long, anchor long, content long, doc_id long, version int, start long, skip int, lead int, text binary")
+    cut = found.select("doc_id", "version", "text", "segments").mapInArrow(_cut_texts(units), "shard long, anchor long, content long, doc_id long, version int, start long, skip int, lead int, text binary")
     late = cut.repartition("shard").sortWithinPartitions("shard").mapInArrow(
         _compared(units, index, INDEX_UNITS), "anchor long, content long, lo int, hi int")
     late = late.groupBy("anchor", "content").agg(F.collect_list(F.struct("lo", "hi")).alias("late"))

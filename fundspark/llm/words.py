@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 #: Words kept in a worker's memory, at about 150 bytes each.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 800_000
 
 
 class WordEncoder:
