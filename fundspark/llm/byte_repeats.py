@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fundspark.llm.repeats import Units, without_repeats
 from fundspark.llm.text import read_documents
 
-UNITS = Units(words=False, window=100, anchor=32)
+UNITS = Units(words=False, window=100, anchor=24)
 
 
 def suffix_array(text: np.ndarray) -> list[int]:

@@ -187,15 +187,22 @@ def _compared(units: Units, index: Index, limit: int):
     return run
 
 
-def repeated_ranges(docs: DataFrame, units: Units, index: Index) -> DataFrame:
-    """``doc_id, version, ranges``: the units ``[lo, hi)`` of each document that an earlier equal window covers."""
-    ship_package(docs.sparkSession)
-    keyed = docs.select("doc_id", _version().alias("version"), "text")
+def _shared_segments(keyed: DataFrame, units: Units) -> DataFrame:
+    """The segments whose anchor is found more than once, stored.
+
+    A function of its own, so that Spark can remove the large shuffles of hashes once it returns.
+    """
     rows = keyed.mapInArrow(_segment_rows(units), "doc_id long, version int, anchor long, content long, start long, n int, lead int")
     # Counts are combined before their shuffle, and the planner can split a common anchor's rows in the join.
     groups = rows.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = materialize(rows.join(groups, "anchor"), "shared")
+    return materialize(rows.join(groups, "anchor"), "shared")
 
+
+def repeated_ranges(docs: DataFrame, units: Units, index: Index) -> DataFrame:
+    """``doc_id, version, ranges``: the units ``[lo, hi)`` of each document that an earlier equal window covers."""
+    ship_package(docs.sparkSession)
+    keyed = docs.select("doc_id", _version().alias("version"), "text")
+    shared = _shared_segments(keyed, units)
     first = F.min(F.struct("doc_id", "version", "start")).alias("first")
     texts = materialize(shared.groupBy("anchor", "content", "n", "lead").agg(first), "texts")
     different = texts.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > GROUP_TEXTS).alias("large"))
