@@ -88,8 +88,8 @@ def test_command_line_run_writes_result_and_removes_stored_tables(spark, sf0001,
     from fundspark import session
     from fundspark.plans import funds
 
-    released = []
-    monkeypatch.setattr(cli, "release_stored_tables", lambda s: released.extend(session.release_stored_tables(s)))
+    released, release = [], session.release_stored_tables
+    monkeypatch.setattr(session, "release_stored_tables", lambda s: released.extend(release(s)))
     out = os.path.join(scratch, "recommendations")
     cli.main(["plans.funds:fund_recommendations", sf0001, out])
     # The per-fund table was stored on the way and is gone after the write.
