@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundspark.session import materialize
+
 TRADING_DAYS = 252
 MOMENTUM_WINDOWS = (10, 20, 30)
 SEQUENCE_STEPS = 10
@@ -117,8 +119,11 @@ def calendar_returns(bars: DataFrame) -> DataFrame:
     last known adjusted close carried over gaps (``filled``), and the return
     over its previous calendar row.  Rows are built per ticker from a day
     sequence joined to the calendar (an equi-join on date), so no cross
-    product is formed.
+    product is formed.  The calendar, the tickers' first days and the prices
+    all come from one stored copy of the three columns, so ``bars`` is read
+    and cleaned once.
     """
+    bars = materialize(bars.select("ticker", "trade_date", "adj_close"), "price-window")
     calendar = bars.select("trade_date").distinct()
     last_day = bars.agg(F.max("trade_date").alias("_last"))
     spans = bars.groupBy("ticker").agg(F.min("trade_date").alias("_first")).crossJoin(F.broadcast(last_day))

@@ -2,40 +2,36 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.functions.text import normalize_ticker
 from fundspark.operators import timeseries as ts
 from fundspark.plans.base import FundTables
-from fundspark.plans.sql_views import CLEAN_PRICES, NORMALIZED_TICKER
+from fundspark.plans.sql_views import CLEAN_PRICES
+from fundspark.session import materialize
 
 PORTFOLIO_WINDOW = ("2023-01-01", "2024-01-01")
 CANDIDATE_WINDOW = ("2023-09-24", "2024-09-24")
 N_CANDIDATES = 30
 
 
-def most_held(positions: DataFrame, n: int = N_CANDIDATES, priced: DataFrame | None = None) -> DataFrame:
-    """The ``n`` tickers with the largest total held value (ties by ticker),
-    among the tickers of ``priced`` when given.
+def most_held(positions: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
+    """The ``n`` tickers with the largest total held value (ties by ticker).
 
     A distributed top-k: each task keeps ``n`` rows of the per-ticker sums.
     """
     totals = positions.groupBy("ticker").agg(F.sum("value").alias("_held"))
-    if priced is not None:
-        totals = totals.join(priced.select("ticker").distinct(), "ticker", "left_semi")
     return totals.orderBy(F.desc_nulls_last("_held"), F.asc("ticker")).limit(n).select("ticker")
 
 
 def universe_frame(t: FundTables, tickers: Sequence[str] | None, start: str | None = PORTFOLIO_WINDOW[0],
                    end: str | None = PORTFOLIO_WINDOW[1]) -> DataFrame:
-    """Normalized, distinct universe; by default the most-held tickers that
-    have bars in [start, end)."""
+    """Normalized, distinct universe; by default every ticker with a bar in [start, end)."""
     if tickers is None:
-        return most_held(t.positions, priced=ts.in_range(t.prices, start, end))
+        return ts.in_range(t.prices, start, end).select("ticker").distinct()
     rows = [(x,) for x in tickers]
     df = t.spark.createDataFrame(rows, "ticker string")
     return df.select(normalize_ticker("ticker").alias("ticker")).where(F.col("ticker").isNotNull()).distinct()
@@ -44,10 +40,9 @@ def universe_frame(t: FundTables, tickers: Sequence[str] | None, start: str | No
 def universe_list(t: FundTables, tickers: Sequence[str] | None, start: str | None = PORTFOLIO_WINDOW[0],
                   end: str | None = PORTFOLIO_WINDOW[1]) -> list[str]:
     """The universe as a Python list, in the given order (needed to name pivot
-    columns).  Only the universe itself, at most a parameter's worth of
-    tickers, reaches the driver."""
+    columns).  Only the names of the columns reach the driver."""
     if tickers is None:
-        return [r.ticker for r in universe_frame(t, None, start, end).collect()]
+        return [r.ticker for r in universe_frame(t, None, start, end).orderBy("ticker").collect()]
     seen: dict[str, None] = {}
     for x in tickers:
         if x is not None:
@@ -55,25 +50,25 @@ def universe_list(t: FundTables, tickers: Sequence[str] | None, start: str | Non
     return list(seen)
 
 
-def _bars_of(t: FundTables, universe: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    # The universe is a parameter-sized list of tickers: broadcasting it
-    # turns the restriction into a map-side semi-join.
-    return ts.in_range(t.prices, start, end).join(F.broadcast(universe), "ticker", "left_semi")
+def _bars_of(t: FundTables, tickers: Sequence[str] | None, start: str | None, end: str | None) -> DataFrame:
+    bars = ts.in_range(t.prices, start, end)
+    if tickers is None:
+        return bars
+    # The given list of tickers is broadcast: a map-side semi-join.
+    return bars.join(F.broadcast(universe_frame(t, tickers)), "ticker", "left_semi")
 
 
 def price_range(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None,
                 start: str = PORTFOLIO_WINDOW[0], end: str = PORTFOLIO_WINDOW[1]) -> DataFrame:
     """Clean daily bars of the given tickers (all tickers by default) in [start, end)."""
-    t = FundTables(spark, tables_dir)
-    bars = ts.in_range(t.prices, start, end)
-    if tickers is not None:
-        bars = bars.join(F.broadcast(universe_frame(t, tickers)), "ticker", "left_semi")
+    bars = _bars_of(FundTables(spark, tables_dir), tickers, start, end)
     return bars.select("ticker", "trade_date", "open", "high", "low", "close", "adj_close", "volume")
 
 
 def price_panel(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None,
                 start: str = PORTFOLIO_WINDOW[0], end: str = PORTFOLIO_WINDOW[1]) -> DataFrame:
-    """Adjusted closes, one row per date and one column per ticker in list order."""
+    """Adjusted closes, one row per date and one column per ticker in list order
+    (all tickers by name when no list is given)."""
     t = FundTables(spark, tables_dir)
     names = universe_list(t, tickers, start, end)
     bars = ts.in_range(t.prices, start, end).where(F.col("ticker").isin(names))
@@ -85,8 +80,7 @@ def aligned_prices(spark: SparkSession, tables_dir: str, tickers: Sequence[str]
                    start: str = PORTFOLIO_WINDOW[0], end: str = PORTFOLIO_WINDOW[1]) -> DataFrame:
     """Tickers (all by default) on the union of their trading dates, last price carried over gaps."""
     t = FundTables(spark, tables_dir)
-    bars = ts.in_range(t.prices, start, end) if tickers is None else _bars_of(t, universe_frame(t, tickers), start, end)
-    aligned = ts.calendar_returns(bars)
+    aligned = ts.calendar_returns(_bars_of(t, tickers, start, end))
     return aligned.select("ticker", "trade_date", "adj_close", "filled")
 
 
@@ -95,30 +89,30 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ts.daily_returns(FundTables(spark, tables_dir).prices)
 
 
-def panel_frame(t: FundTables, universe: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Returns of a universe on its shared calendar (dates where all have one)."""
-    aligned = ts.calendar_returns(_bars_of(t, universe, start, end))
+def panel_frame(t: FundTables, tickers: Sequence[str] | None, start: str | None,
+                end: str | None) -> tuple[DataFrame, DataFrame]:
+    """The universe, and its returns on the shared calendar (dates where all have one)."""
+    aligned = materialize(ts.calendar_returns(_bars_of(t, tickers, start, end)), "aligned-returns")
+    # A ticker of the given list without a bar counts too: no date is shared then.
+    universe = aligned.select("ticker").distinct() if tickers is None else universe_frame(t, tickers)
     size = universe.agg(F.count(F.lit(1)).alias("_size"))
-    # A date holds at most one row per universe ticker, so a per-date window
-    # is bounded by the universe size; it avoids computing the panel twice.
-    per_date = F.count("ret").over(Window.partitionBy("trade_date"))
-    counted = aligned.withColumn("_n", per_date).crossJoin(F.broadcast(size))
-    return counted.where(F.col("_n") == F.col("_size")).select("ticker", "trade_date", "ret")
+    per_date = aligned.groupBy("trade_date").agg(F.count("ret").alias("_n"))
+    kept = per_date.join(F.broadcast(size), F.col("_n") == F.col("_size"), "left_semi")
+    # One row per kept trading day of the range: bounded by its length.
+    return universe, aligned.join(F.broadcast(kept), "trade_date", "left_semi").select("ticker", "trade_date", "ret")
 
 
 def panel_returns(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None,
                   start: str = PORTFOLIO_WINDOW[0], end: str = PORTFOLIO_WINDOW[1]) -> DataFrame:
     """Daily returns of a ticker universe on the dates every ticker has one."""
-    t = FundTables(spark, tables_dir)
-    return panel_frame(t, universe_frame(t, tickers, start, end), start, end)
+    return panel_frame(FundTables(spark, tables_dir), tickers, start, end)[1]
 
 
 def expected_returns(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None,
                      start: str = PORTFOLIO_WINDOW[0], end: str = PORTFOLIO_WINDOW[1]) -> DataFrame:
     """Mean daily return of each universe ticker over the shared dates."""
-    t = FundTables(spark, tables_dir)
-    universe = universe_frame(t, tickers, start, end)
-    means = panel_frame(t, universe, start, end).groupBy("ticker").agg(
+    universe, panel = panel_frame(FundTables(spark, tables_dir), tickers, start, end)
+    means = panel.groupBy("ticker").agg(
         F.avg("ret").alias("mean_return"), F.count("ret").alias("n_dates")
     )
     return universe.join(means, "ticker", "left").select(
@@ -130,21 +124,29 @@ def return_covariance(spark: SparkSession, tables_dir: str, tickers: Sequence[st
                       start: str = PORTFOLIO_WINDOW[0], end: str = PORTFOLIO_WINDOW[1]) -> DataFrame:
     """Sample covariance of daily returns for every ordered pair of universe tickers.
 
-    Pairs meet through an equi-join of the panel on date, so the work is
-    (universe size)^2 x shared dates; choose the universe accordingly.
+    Each ticker's deviations from its mean are kept as one array over the
+    shared dates.  A pair is computed once, from its two arrays, and returned
+    in both orders, so the join makes no more rows than the result has.
     """
-    t = FundTables(spark, tables_dir)
-    names = sorted(universe_list(t, tickers, start, end))
-    universe = spark.createDataFrame([(n,) for n in names], "ticker string")
-    panel = panel_frame(t, universe, start, end)
-    a = panel.select(F.col("ticker").alias("ticker_a"), "trade_date", F.col("ret").alias("ra"))
-    b = panel.select(F.col("ticker").alias("ticker_b"), "trade_date", F.col("ret").alias("rb"))
-    cov = a.join(b, "trade_date").groupBy("ticker_a", "ticker_b").agg(
-        F.covar_samp("ra", "rb").alias("covariance"), F.count(F.lit(1)).alias("n_dates")
+    universe, panel = panel_frame(FundTables(spark, tables_dir), tickers, start, end)
+    series = panel.groupBy("ticker").agg(
+        F.avg("ret").alias("mean"), F.sort_array(F.collect_list(F.struct("trade_date", "ret"))).alias("days")
+    )
+    deviations = materialize(universe.join(series, "ticker", "left").select(
+        "ticker", F.transform("days", lambda day: day["ret"] - F.col("mean")).alias("dev")
+    ), "return-deviations")
+    pairs = deviations.alias("a").join(deviations.alias("b"), F.col("a.ticker") <= F.col("b.ticker"))
+    products = F.zip_with("a.dev", "b.dev", lambda x, y: x * y)
+    n_dates = F.coalesce(F.size("a.dev"), F.lit(0))
+    cov = pairs.select(
+        F.col("a.ticker").alias("low"), F.col("b.ticker").alias("high"),
+        F.when(n_dates > 1, F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / (n_dates - 1)).alias("covariance"),
+        F.greatest(n_dates, F.lit(0)).cast("long").alias("n_dates"),
     )
-    pairs = spark.createDataFrame(list(itertools.product(names, names)), "ticker_a string, ticker_b string")
-    return pairs.join(cov, ["ticker_a", "ticker_b"], "left").select(
-        "ticker_a", "ticker_b", "covariance", F.coalesce("n_dates", F.lit(0)).cast("long").alias("n_dates")
+    both = F.array(F.struct(F.col("low").alias("ticker_a"), F.col("high").alias("ticker_b")),
+                   F.struct(F.col("high").alias("ticker_a"), F.col("low").alias("ticker_b")))
+    return cov.select(F.explode(F.array_distinct(both)).alias("pair"), "covariance", "n_dates").select(
+        "pair.ticker_a", "pair.ticker_b", "covariance", "n_dates"
     )
 
 
@@ -187,16 +189,10 @@ def direction_sequences(spark: SparkSession, tables_dir: str, steps: int = ts.SE
 
 # --- Statements of the same results for the test suite (DuckDB) ------------
 
-MOST_HELD = f"""
-positions AS (
-  SELECT portfolio_id, ticker, sum(value) AS value
-  FROM (SELECT DISTINCT portfolio_id, {NORMALIZED_TICKER} AS ticker, value FROM holdings) l
-  GROUP BY ALL),
+_UNIVERSE = f"""
 universe AS (
-  SELECT ticker FROM positions
-  WHERE ticker IN (SELECT ticker FROM clean_prices
-                   WHERE trade_date >= DATE '2023-01-01' AND trade_date < DATE '2024-01-01')
-  GROUP BY ticker ORDER BY sum(value) DESC NULLS LAST, ticker LIMIT 30)"""
+  SELECT DISTINCT ticker FROM clean_prices
+  WHERE trade_date >= DATE '{PORTFOLIO_WINDOW[0]}' AND trade_date < DATE '{PORTFOLIO_WINDOW[1]}')"""
 
 
 def _calendar_sql(start: str, end: str) -> str:
@@ -223,14 +219,13 @@ kept AS (
 panel AS (SELECT ticker, trade_date, ret FROM aligned_ret JOIN kept USING (trade_date))"""
 
 
-_PANEL_VIEWS = "WITH " + ",".join([CLEAN_PRICES, MOST_HELD, _calendar_sql(*PORTFOLIO_WINDOW)]) + "\n"
+_PANEL_VIEWS = "WITH " + ",".join([CLEAN_PRICES, _UNIVERSE, _calendar_sql(*PORTFOLIO_WINDOW)]) + "\n"
 
 PRICE_RANGE_SQL = "WITH " + CLEAN_PRICES + f"""
 SELECT ticker, trade_date, open, high, low, close, adj_close, volume FROM clean_prices
 WHERE trade_date >= DATE '{PORTFOLIO_WINDOW[0]}' AND trade_date < DATE '{PORTFOLIO_WINDOW[1]}'"""
 
-_ALL_TICKERS = "universe AS (SELECT DISTINCT ticker FROM clean_prices)"
-ALIGNED_PRICES_SQL = "WITH " + ",".join([CLEAN_PRICES, _ALL_TICKERS, _calendar_sql(*PORTFOLIO_WINDOW)]) + "\nSELECT ticker, trade_date, adj_close, filled FROM aligned"
+ALIGNED_PRICES_SQL = _PANEL_VIEWS + "SELECT ticker, trade_date, adj_close, filled FROM aligned"
 
 PANEL_RETURNS_SQL = _PANEL_VIEWS + "SELECT ticker, trade_date, ret FROM panel"
 

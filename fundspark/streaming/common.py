@@ -45,6 +45,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def stored_partitions(spark: SparkSession, table_path: str, values: Sequence) -> DataFrame:
+    """The rows of a partitioned table that lie in the partitions ``values`` (None: the partition of null keys)."""
+    wanted = F.col("_bucket").isin([v for v in values if v is not None])
+    if None in values:
+        wanted = wanted | F.col("_bucket").isNull()
+    return spark.read.parquet(table_path).where(wanted)
+
+
 def upsert(batch: DataFrame, table_path: str, key: Sequence[str],
            reduce: Callable[[DataFrame], DataFrame], buckets: int = UPSERT_BUCKETS,
            partition: Callable[[], Column] | None = None) -> None:
@@ -55,20 +63,22 @@ def upsert(batch: DataFrame, table_path: str, key: Sequence[str],
     load rewrites one month, not the table).  ``batch`` must already carry
     normalized keys: the key picks the partition.
 
-    Only the buckets the batch touches are read, merged with ``reduce``
-    (which must keep one row per key and be idempotent: merging a row twice
-    changes nothing) and overwritten in place by dynamic partition
-    overwrite.  The merged rows are stored first so the table is never read
-    and overwritten by the same job; that copy is removed after the write.  On a table format with atomic
-    commits (Delta Lake, Iceberg) this is a ``MERGE INTO``.
+    Only the partitions the batch touches are read (their values prune the
+    scan), merged with ``reduce`` (which must keep one row per key and be
+    idempotent: merging a row twice changes nothing) and overwritten in place
+    by dynamic partition overwrite.  The merged rows are stored first so the
+    table is never read and overwritten by the same job; that copy is removed
+    after the write.  A large partition is written by several tasks.  On a
+    table format with atomic commits (Delta Lake, Iceberg) this is a
+    ``MERGE INTO``.
     """
     spark = batch.sparkSession
     part = partition or (lambda: bucket_of(key, buckets))
     incoming = batch.withColumn("_bucket", part()).withColumn("_incoming", F.lit(1))
-    touched = incoming.select("_bucket").distinct()
     if table_exists(spark, table_path):
-        current = spark.read.parquet(table_path).withColumn("_incoming", F.lit(0))
-        current = current.join(F.broadcast(touched), "_bucket", "left_semi")
+        # One value per touched partition: months, id ranges or hash buckets of one batch.
+        touched = [r._bucket for r in incoming.select("_bucket").distinct().collect()]
+        current = stored_partitions(spark, table_path, touched).withColumn("_incoming", F.lit(0))
         combined = current.unionByName(incoming.select(*current.columns))
     else:
         combined = incoming
@@ -76,7 +86,7 @@ def upsert(batch: DataFrame, table_path: str, key: Sequence[str],
     # table's columns without it.
     merged = reduce(combined.drop("_bucket")).withColumn("_bucket", part())
     with stored_for_block(merged, "upsert") as rows:
-        (rows.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", F.col("_bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("_bucket").parquet(table_path))
 
 

@@ -36,7 +36,8 @@ def price_batch_writer(prices_path: str, returns_path: str | None = None):
     Both tables are partitioned by trade month, so a day's load rewrites
     that month and late rows rewrite only the months they fall in.  Returns
     are recomputed only from each touched ticker's first changed date on
-    (see :func:`changed_returns`), never over a ticker's whole history.
+    (see :func:`changed_returns`), never over a ticker's whole history, and
+    only the months that hold a changed return are rewritten.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +51,8 @@ def price_batch_writer(prices_path: str, returns_path: str | None = None):
             if touched.isEmpty():
                 return
             rets = changed_returns(batch.sparkSession, prices_path, returns_path, touched)
-            upsert(rets, returns_path, ["ticker", "trade_date"], _keep_new_returns, partition=trade_month)
+            with stored_for_block(rets, "changed-returns") as changed:
+                upsert(changed, returns_path, ["ticker", "trade_date"], _keep_new_returns, partition=trade_month)
 
     return write
 
@@ -67,7 +69,7 @@ def _month_start(day: dt.date, months_back: int = 0) -> str:
 
 def changed_returns(spark: SparkSession, prices_path: str, returns_path: str, starts: DataFrame,
                     lookback_months: int = SEED_LOOKBACK_MONTHS) -> DataFrame:
-    """Returns of the touched tickers from their first changed date on.
+    """Returns of the touched tickers that differ from the stored ones.
 
     ``starts`` holds one row per touched ticker with ``_from``, its earliest
     bar in the batch.  A bar changed at date d changes the return at d and,
@@ -107,8 +109,12 @@ def changed_returns(spark: SparkSession, prices_path: str, returns_path: str, st
         far = last_before(stored.join(missing, "ticker", "left_semi"))
         with_seed = with_seed.unionByName(far)
     series = ts.daily_returns(with_seed.unionByName(tail))
-    # The seed rows only carry the price in; they are not rewritten.
-    return series.join(starts, "ticker").where(F.col("trade_date") >= F.col("_from")).drop("_from")
+    # The seed rows only carry the price in.  Of the rest, a late bar changes its own return, the next one and
+    # carried prices; equal rows stay as stored, so the months that hold only such rows are not rewritten.
+    fresh = series.join(starts, "ticker").where(F.col("trade_date") >= F.col("_from")).drop("_from")
+    same = stored.where(F.col("_bucket") >= F.lit(_month_start(first_day)))
+    equal = F.expr("n.ticker = s.ticker AND n.trade_date = s.trade_date AND n.adj_close <=> s.adj_close AND n.ret <=> s.ret")
+    return fresh.alias("n").join(same.alias("s"), equal, "left_anti")
 
 
 def _keep_new_returns(df: DataFrame) -> DataFrame:

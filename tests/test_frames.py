@@ -70,8 +70,10 @@ def test_refresh_table_equals_full_recompute(spark, sf0001, scratch):
     new_h = holdings.where(F.col("portfolio_id") % 7 == 0)
     first = portfolios.performance_from(clean_holdings(old_h), clean_prices(old_p), "2023-01-01", "2024-01-01")
     first.select("portfolio_id", "n_positions", "n_dates", "daily_return", "daily_risk").write.parquet(f"{scratch}/fig")
-    portfolios.refresh_figures_table(spark, f"{scratch}/fig", old_h, new_h, old_p, new_p)
-    got = {r.portfolio_id: r for r in spark.read.parquet(f"{scratch}/fig").collect()}
+    before = sorted(spark.read.parquet(f"{scratch}/fig").collect())
+    path = portfolios.refresh_figures_table(spark, f"{scratch}/fig", f"{scratch}/fig-next", old_h, new_h, old_p, new_p)
+    assert sorted(spark.read.parquet(f"{scratch}/fig").collect()) == before  # the earlier version stays whole
+    got = {r.portfolio_id: r for r in spark.read.parquet(path).collect()}
     want = {r.portfolio_id: r for r in portfolios.portfolio_performance(spark, sf0001).collect()}
     assert set(got) == set(want)
     for k, w in want.items():

@@ -297,7 +297,7 @@ def test_payment_loaded_twice_keeps_smallest_id(spark):
     assert [r.div_id for r in c.quarantine.collect()] == [12]
 
 
-def test_salted_join_equals_broadcast_join(spark):
+def test_shuffle_join_of_returns_equals_broadcast_join(spark):
     from fundspark.operators import portfolio as pf
 
     prices = cleaning.clean_prices(_prices_raw(spark, {"X": [100.0, 110.0, 99.0, 108.9], "Y": [50.0, 50.0, 55.0, 55.0],
@@ -308,9 +308,14 @@ def test_salted_join_equals_broadcast_join(spark):
     grid = ts.calendar_returns(ts.in_range(prices, "2023-01-01", "2024-01-01"))
     weights = pf.position_weights(cleaning.clean_holdings(holdings))
     small = pf.series_moments(pf.portfolio_series(weights, grid)).orderBy("portfolio_id").collect()
-    salted = pf.series_moments(pf.portfolio_series(weights, grid, max_rows=0)).orderBy("portfolio_id").collect()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = pf.series_moments(pf.portfolio_series(weights, grid)).orderBy("portfolio_id").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert len(small) == 40
-    for a, b in zip(small, salted):
+    for a, b in zip(small, shuffled):
         assert a.n_dates == b.n_dates
         assert a.mean_series == pytest.approx(b.mean_series, rel=1e-12)
         assert a.var_series == pytest.approx(b.var_series, rel=1e-9)
