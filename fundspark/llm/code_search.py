@@ -36,9 +36,11 @@ def sign_codes(vectors: DataFrame, id_column: str = "vec_id", vector: str = "emb
     return kept.select(F.col(id_column).alias("id"), F.array(*[word(F.lit(j)) for j in range(int(words))]).alias("code"))
 
 
-def _distance(a: str, b: str) -> Column:
-    parts = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    return F.aggregate(parts, F.lit(0), lambda s, x: s + x)
+def _segment_distances(a: str, b: str, words: int, width: int) -> list[Column]:
+    """Differing bits of two codes in each segment."""
+    mask = F.lit((1 << width) - 1)
+    differing = [F.col(a)[j].bitwiseXOR(F.col(b)[j]) for j in range(words)]
+    return [F.bit_count(F.shiftrightunsigned(x, s * width).bitwiseAND(mask)) for x in differing for s in range(WORD_BITS // width)]
 
 
 def _segments(codes: DataFrame, width: int) -> DataFrame:
@@ -68,15 +70,22 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     index = materialize(_segments(known, width), "segments")
     open_, best, done = asked, None, None
     best_first = Window.partitionBy("query").orderBy("distance", "neighbor_id")
+    apart = _segment_distances("query", "code", stats["words"], width)
+    # A pair meets in every segment within the radius; it counts where its closest segment comes first.
+    first_meeting = F.array_position(F.array(*apart), F.least(*apart)) == F.col("segment") + 1
+    codes_first = Window.partitionBy("query").orderBy("distance", F.col("ids")[0])
     for radius in range(width + 1):
         flips = [sum(1 << b for b in bits) for bits in combinations(range(width), radius)]
         masks = queries.sparkSession.createDataFrame([(m,) for m in flips], "flip int")  # 12,870 at most
         probes = _segments(open_.withColumnRenamed("query", "code"), width).crossJoin(F.broadcast(masks)).select(
             F.col("code").alias("query"), "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
-        met = probes.join(index, ["segment", "value"]).select("query", "code", "ids").distinct()
-        found = met.select("query", _distance("query", "code").alias("distance"), F.explode("ids").alias("neighbor_id"))
+        met = probes.join(index, ["segment", "value"]).where(first_meeting).select(
+            "query", "ids", sum(apart[1:], apart[0]).alias("distance"))
+        # The k nearest rows lie in the k nearest codes, ordered by distance and smallest id.
+        near = met.withColumn("rank", F.row_number().over(codes_first)).where(F.col("rank") <= k)
+        found = near.select("query", "distance", F.explode("ids").alias("neighbor_id"))
         if best is not None:
-            found = found.unionByName(best.join(open_, "query", "left_semi")).distinct()
+            found = found.unionByName(best.join(open_, "query", "left_semi"))
         best = materialize(found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).drop("rank"), "best")
         covered = segments * (radius + 1) - 1
         ended = best.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("worst")).where(
