@@ -1,4 +1,4 @@
-"""Fast encoding with a byte-level tokenizer: each word is encoded once."""
+"""Fast encoding of texts whose words repeat: each word is encoded once."""
 
 from __future__ import annotations
 
@@ -13,6 +13,46 @@ from tokenizers.models import BPE
 KEPT_WORDS = 800_000
 
 
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer without its own cache of words, which is of no use where each word comes once."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    model = {k: v for k, v in json.loads(tokenizer_json)["model"].items() if k != "type" and v is not None}
+    model["merges"] = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+    tokenizer.model = BPE(**model, cache_capacity=0)
+    return tokenizer
+
+
+class SeparateWordEncoder:
+    """Gives the same ids as ``tokenizer.encode(text, add_special_tokens=False)`` for a tokenizer that drops white space.
+
+    No token then spans a space or a line break, so a text is the sum of what stands between them.
+    """
+
+    def __init__(self, tokenizer_json: str, kept: int = KEPT_WORDS // 2):
+        self.tokenizer, self.kept = _tokenizer(tokenizer_json), kept
+        self.known: dict[str, bytes] = {}
+
+    @staticmethod
+    @lru_cache(maxsize=1)
+    def shared(tokenizer_json: str) -> SeparateWordEncoder:
+        """One encoder for all tasks of a worker process."""
+        return SeparateWordEncoder(tokenizer_json)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        parts = [t.replace("\n", " ").split(" ") for t in texts]
+        new = list(set().union(*parts) - self.known.keys())
+        for at in range(0, len(new), 10_000):
+            some = new[at:at + 10_000]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        coded = [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        if len(self.known) > self.kept:
+            for word in new:
+                del self.known[word]
+        return coded
+
+
 class WordEncoder:
     """Gives the same ids as ``tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -23,11 +63,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        model = {k: v for k, v in json.loads(tokenizer_json)["model"].items() if k != "type" and v is not None}
-        model["merges"] = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        # Its own cache of words is of no use, as each word comes once.
-        self.tokenizer.model = BPE(**model, cache_capacity=0)
+        self.tokenizer = _tokenizer(tokenizer_json)
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # its sign for a space
