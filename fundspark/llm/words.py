@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -25,12 +26,16 @@ def _tokenizer(tokenizer_json: str) -> Tokenizer:
 class SeparateWordEncoder:
     """Gives the same ids as ``tokenizer.encode(text, add_special_tokens=False)`` for a tokenizer that drops white space.
 
-    No token then spans a space or a line break, so a text is the sum of what stands between them.
+    No token then spans a space or a line break, so a text is the sum of what stands between them.  Most new words
+    are known ones with another capital or punctuation after them: letters and punctuation are encoded apart.
     """
 
+    PUNCTUATION = ".,;:!?$&%*#()"
+
     def __init__(self, tokenizer_json: str, kept: int = KEPT_WORDS // 2):
         self.tokenizer, self.kept = _tokenizer(tokenizer_json), kept
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     @staticmethod
     @lru_cache(maxsize=1)
@@ -38,18 +43,28 @@ class SeparateWordEncoder:
         """One encoder for all tasks of a worker process."""
         return SeparateWordEncoder(tokenizer_json)
 
+    def _parts_of(self, word: str) -> tuple[str, str]:
+        stem = word.rstrip(self.PUNCTUATION)
+        if not stem.isalpha():
+            return word, ""
+        # Python lower-cases a sigma by its place in the word, the tokenizer doesn't.
+        return stem if "Σ" in stem else stem.lower(), word[len(stem):]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*parts) - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        new = {w: self._parts_of(w) for w in set().union(*split) - self.known.keys()}
+        unseen = list({p for pair in new.values() for p in pair} - self.parts.keys())
+        for at in range(0, len(unseen), 10_000):
+            some = unseen[at:at + 10_000]
             found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
-        coded = [b"".join(map(self.known.__getitem__, p)) for p in parts]
-        if len(self.known) > self.kept:
-            for word in new:
-                del self.known[word]
+            self.parts.update(zip(some, (array("I", e.ids).tobytes() for e in found), strict=True))
+        self.known.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in new.items())
+        coded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for held, added in ((self.known, new), (self.parts, unseen)):
+            if len(held) > self.kept:
+                for word in added:
+                    del held[word]
         return coded
 
 
