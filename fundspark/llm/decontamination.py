@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.llm.text import free_name, read_documents
+from fundspark.llm.text import columns_of, free_name, read_documents
 from fundspark.session import materialize
 
 SHINGLE = 5
@@ -118,7 +118,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with the same columns."""
     own = free_name(docs, "row_key")
     held = materialize(contaminated(docs, benchmark).select(F.col("key").alias(own)).distinct(), "held")
-    return docs.withColumn(own, _row_key()).join(held, own, "left_anti").select(*docs.columns)
+    return docs.withColumn(own, _row_key()).join(held, own, "left_anti").select(*columns_of(docs.columns))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.llm.text import read_documents, word_count
+from fundspark.llm.text import columns_of, read_documents, word_count
 from fundspark.operators.ranking import ordered_position
 from fundspark.session import materialize
 
@@ -65,7 +65,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.0)
     """
     targets = source_targets(docs.select("source", word_count("text").alias("size")), weights, share)
     plan = materialize(targets, "targets")
-    rate_only = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source")
+    rate_only = docs.select(F.struct(*columns_of(docs.columns)).alias("row"), "doc_id", "source")
     copies = with_copies(rate_only, plan)
     return copies.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 

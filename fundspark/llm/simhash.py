@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.llm.components import connected_components
-from fundspark.llm.text import free_name, read_documents, small_batches, texts_as_bytes
-from fundspark.session import materialize, ship_package
+from fundspark.llm.text import columns_of, free_name, read_documents, with_text_column
+from fundspark.session import materialize
 
 SEED = 42
 BITS = 64
@@ -54,16 +54,11 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 def with_fingerprint(docs: DataFrame, shingle: int = 3, out: str = "fingerprint") -> DataFrame:
     """Add the SimHash of ``text`` as a long (the 64 bits read as a signed number)."""
-    ship_package(docs.sparkSession)
-    names = [c for c in docs.columns if c != out]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            prints = np.array([fingerprint(t, shingle) for t in texts_as_bytes(batch.column(batch.schema.get_field_index("text")))], np.uint64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(prints.view(np.int64))], [*names, out])
+    def prints(texts: list[bytes]) -> pa.Array:
+        return pa.array(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    kept = docs.select(*names)
-    return kept.mapInArrow(run, kept.withColumn(out, F.lit(0).cast("long")).schema)
+    return with_text_column(docs, out, "long", lambda: prints)
 
 
 def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -192,12 +187,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, bucket
     like any other.  Rows with a null doc_id are linked too, but never name a component unless it
     has no other row.
     """
-    return _grouped(docs, shingle, max_bits, bucket_rows).drop("root")
+    return _grouped(docs, shingle, max_bits, bucket_rows).select("doc_id", "fingerprint", "component_id")
 
 
 def _grouped(docs: DataFrame, shingle: int, max_bits: int, bucket_rows: int) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` and ``root``, which tells groups apart even if they share a doc_id."""
-    rows = materialize(with_fingerprint(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"), "prints")
+    """``doc_id, fingerprint, component_id``, and ``root``, which tells groups apart even if they share a doc_id.
+
+    A further column of ``docs``, ``digest``, is passed on.
+    """
+    also = [c for c in docs.columns if c == "digest"]
+    rows = with_fingerprint(docs.select("doc_id", "text", *also), shingle).drop("text")
+    rows = materialize(rows, "prints")
     prints = rows.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first_id"))
     dealt = _deal(prints.select("print"), max_bits, bucket_rows)
     pairs = (dealt.repartition("mask", "key").sortWithinPartitions("mask", "key").select("mask", "key", "print")
@@ -208,19 +208,20 @@ def _grouped(docs: DataFrame, shingle: int, max_bits: int, bucket_rows: int) ->
     grouped = materialize(grouped, "groups")
     named = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     ids = grouped.join(named, "root").select(F.col("print").alias("fingerprint"), "component_id", "root")
-    return rows.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+    return rows.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id", "root", *also)
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents without near duplicates: of each group the row with the smallest doc_id stays, whole."""
-    groups = _grouped(docs, shingle, max_bits, BUCKET_ROWS)
-    # The fingerprint joins the key, as different texts may carry one doc_id.
-    kept = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")).alias("k"))
-    kept = kept.select(F.col("k.doc_id").alias("_id"), F.col("k.fingerprint").alias("_print"))
-    own = free_name(docs, "fingerprint")
-    marked = with_fingerprint(docs, shingle, own)
-    found = marked.join(kept, marked["doc_id"].eqNullSafe(kept["_id"]) & (marked[own] == kept["_print"]), "left_semi")
-    return found.dropDuplicates(["doc_id", own]).select(*docs.columns)
+    # The text's digest joins the key, as different texts may carry one doc_id.
+    own = [free_name(docs, name) for name in ("id", "no_id", "digest")]
+    key = [F.coalesce("doc_id", F.lit(0)), F.col("doc_id").isNull(), F.xxhash64("text")]
+    groups = _grouped(docs.select("doc_id", "text", key[2].alias("digest")), shingle, max_bits, BUCKET_ROWS)
+    kept = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint", "digest")).alias("k"))
+    kept = kept.select(F.coalesce("k.doc_id", F.lit(0)), "k.no_id", "k.digest").toDF(*own)
+    # One shuffle of the texts serves both steps.
+    found = docs.withColumns(dict(zip(own, key, strict=True))).join(kept, own, "left_semi")
+    return found.dropDuplicates(own).select(*columns_of(docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,11 +6,16 @@ A *word* is a run of bytes other than the six ASCII spaces (space and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fundspark.session import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -32,10 +37,17 @@ def texts_as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows, few at a time, so that a task never holds Python copies of a whole batch of texts."""
+    """The same rows, few at a time, so that a task never holds Python copies of a whole batch of texts.
+
+    Python workers outlive their tasks, so after the last row freed memory goes back to the system.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    batch = None
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        getattr(ctypes.CDLL(None), "malloc_trim", int)(0)
 
 
 def fold_of(key: Column | str, folds: int) -> Column:
@@ -44,9 +56,33 @@ def fold_of(key: Column | str, folds: int) -> Column:
     return F.crc32(F.coalesce(col.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def columns_of(names: Iterable[str]) -> list[Column]:
+    """Columns by their exact names, which may hold dots and other signs."""
+    return [F.col("`" + n.replace("`", "``") + "`") for n in names]
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base`` with underscores before it until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
     while base.lower() in taken:
         base = f"_{base}"
     return base
+
+
+def with_text_column(docs: DataFrame, out: str, kind: str, scorer: Callable[[], Callable[[list[bytes]], pa.Array]]) -> DataFrame:
+    """Add (or replace) column ``out``, computed from ``text`` in Python workers.
+
+    ``scorer`` is called once for each task and gives the function from a few texts (null as empty) to their values.
+    """
+    ship_package(docs.sparkSession)
+    names = [c for c in docs.columns if c != out]
+    text = names.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = scorer()
+        for batch in small_batches(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, score(texts_as_bytes(batch.column(text)))], [*batch.schema.names, "out"])
+
+    # Spark doesn't pass columns with a dot in their name to Python: they go by number.
+    kept = docs.select(*columns_of(names)).toDF(*(f"c{i}" for i in range(len(names))))
+    return kept.mapInArrow(run, StructType([*kept.schema.fields]).add("out", kind)).toDF(*names, out)

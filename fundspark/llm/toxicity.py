@@ -15,7 +15,7 @@ import math
 import random
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.llm.text import fold_of, free_name, read_documents, small_batches, texts_as_bytes
-from fundspark.session import ship_package
+from fundspark.llm.text import fold_of, free_name, read_documents, with_text_column
 
 #: Labelled documents of each class that the classifier is fitted on: those with the smallest hash of their id.
 SAMPLE = 6_000
@@ -162,18 +161,12 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> T
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, out: str = "score") -> DataFrame:
     """Add the probability (0 to 1) that a text is toxic; null and empty texts get that of a text without toxic passages."""
-    ship_package(docs.sparkSession)
-    names = [c for c in docs.columns if c != out]
-    kept = docs.select(*names)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scorer():
         gains = model.scorer()
-        for batch in small_batches(batches):
-            texts = texts_as_bytes(batch.column(names.index("text")))
-            found = model.probability(np.array(list(map(gains, texts))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*names, out])
+        return lambda texts: pa.array(model.probability(np.array(list(map(gains, texts)))))
 
-    return kept.mapInArrow(run, kept.withColumn(out, F.lit(0.0)).schema)
+    return with_text_column(docs, out, "double", scorer)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,6 +7,35 @@ import random
 import corpus_pipeline
 
 
+SCHEMAS = {"documents": "doc_id long, text string, lang string, source string, n_chars long",
+           "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}
+
+
+def test_empty_tables(spark, scratch):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_repeated_rows_and_clashing_names(spark, scratch):
+    """Columns named like those that the stages add, or with a dot, pass through; nulls and repeats do no harm."""
+    for name in ("labels", "benchmark"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    rows = [(1, "some text of its own", None, "a"), (1, "some text of its own", None, "a"), (1, "another text with one id", 2.0, "a"),
+            (None, "no id at all but words", 3.0, None), (4, None, 4.0, None), (5, "", 5.0, "b")]
+    names = ("id", "digest", "fingerprint", "row", "copies", "score", "toxicity")
+    schema = "doc_id long, text string, `a.b` double, source string, " + ", ".join(f"{n} int" for n in names)
+    docs = spark.createDataFrame([(*r, *range(len(names))) for r in rows], schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, scratch)
+        assert out.columns == docs.columns
+        kept = {(r.doc_id, r.text, r["a.b"]) for r in out.collect()}
+        if name == "near_duplicates":
+            assert out.count() == 4 and kept == {r[:3] for r in rows[:4]} | {(4, None, 4.0)}
+        elif name != "source_mix":
+            assert out.count() == len(rows)
+
+
 def test_stages_take_effect(spark, scratch):
     rng = random.Random(2)
     words = [f"word{i}" for i in range(3000)]
