@@ -144,7 +144,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id:
         encoder = SeparateWordEncoder.shared(tokenizer.value)
 
         def pieces() -> Iterator[Piece]:
-            for batch in small_batches(batches):
+            for batch in small_batches(batches, 2_000):  # the more texts at once, the more words they share
                 texts = [t or "" for t in batch.column(1).to_pylist()]
                 for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):
                     yield from _pieces(doc_id, ids + end, capacity)

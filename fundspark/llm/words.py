@@ -32,7 +32,7 @@ class SeparateWordEncoder:
 
     PUNCTUATION = ".,;:!?$&%*#()"
 
-    def __init__(self, tokenizer_json: str, kept: int = KEPT_WORDS // 2):
+    def __init__(self, tokenizer_json: str, kept: int = KEPT_WORDS):
         self.tokenizer, self.kept = _tokenizer(tokenizer_json), kept
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
