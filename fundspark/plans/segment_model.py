@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.models import trees
+from fundspark.models.registry import ModelRegistry
 from fundspark.operators import metrics as mt
 from fundspark.operators import splits
 from fundspark.plans import funds
 from fundspark.plans.base import FundTables
 from fundspark.plans.evaluation import SEGMENT_TEST_FRACTION, SPLIT_SEED
-from fundspark.session import materialize, work_path
+from fundspark.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,69 +39,63 @@ def classifier_rows(t: FundTables, test_fraction: float = SEGMENT_TEST_FRACTION,
 @dataclass
 class SegmentFit:
     scored: DataFrame
-    model: PipelineModel | None
-    path: str | None
+    model: PipelineModel
 
 
-def fit_and_score(train: DataFrame, rows: DataFrame, **forest) -> tuple[DataFrame, PipelineModel | None]:
-    """Fit on the complete rows of ``train`` and score every row of ``rows``.
+def fit_and_score(train: DataFrame, rows: DataFrame, **forest) -> tuple[DataFrame, PipelineModel]:
+    """Fit on ``train`` and score every row of ``rows``; both may lack features.
 
-    Missing features of scored rows are filled with the training means
-    (learned inside the pipeline), so every labelled row gets a prediction.
+    Without a training row every row gets the probability 0.
     """
-    candidates = train.where(trees.complete(train, SEGMENT_FEATURES))
-    n_train = candidates.count()
-    if n_train == 0:
-        log.warning("segment classifier: no complete training rows; every row gets the training rows' class shares")
-        share = train.agg(F.coalesce(F.avg("segment"), F.lit(0.0)).alias("probability"))
-        return rows.crossJoin(F.broadcast(share)).withColumn("predicted", (F.col("probability") > 0.5).cast("int")), None
-    complete_train = trees.canonical_layout(candidates, ["div_id", "ticker"], trees.train_partitions(n_train))
-    model = trees.forest_classifier(SEGMENT_FEATURES, "segment", **forest).fit(complete_train)
+    n_train = train.count()
+    if n_train:
+        laid_out = trees.canonical_layout(train, ["div_id", "ticker"], trees.train_partitions(n_train))
+        model = trees.forest_classifier(laid_out, SEGMENT_FEATURES, "segment", **forest)
+    else:
+        model = trees.constant_model("probability", 0.0)
     return score_rows(model, rows), model
 
 
-def fit_segment_classifier(t: FundTables, model_path: str | None = None) -> SegmentFit:
-    rows = classifier_rows(t)
-    scored, model = fit_and_score(rows.where(~F.col("is_test")), rows)
-    if model is not None and model_path:
-        trees.save_model(model, model_path)
-    return SegmentFit(scored, model, model_path if model is not None else None)
-
+def fit_segment_classifier(t: FundTables) -> SegmentFit:
+    """Fit on the complete training rows.  If there is none, the model is the training rows' share of class 1."""
+    rows = materialize(classifier_rows(t), "labelled")
+    train = rows.where(~F.col("is_test"))
+    known = train.where(trees.complete(train, SEGMENT_FEATURES))
+    if known.isEmpty():
+        log.warning("segment classifier: no complete training rows; every row gets the training rows' class shares")
+        model = trees.constant_model("probability", train.agg(F.avg("segment")).first()[0] or 0.0)
+        return SegmentFit(score_rows(model, rows), model)
+    return SegmentFit(*fit_and_score(known, rows))
 
-def segment_classifier_fit(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Forest predictions of the segment for every labelled row; the model is saved."""
-    fit = fit_segment_classifier(FundTables(spark, tables_dir), model_path or work_path(spark, "segment-model"))
-    return fit.scored.select("div_id", "ticker", "segment", "predicted", "probability", "is_test")
 
+def segment_classifier_fit(spark: SparkSession, tables_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Forest predictions of the segment for every labelled row.
 
-def score_with_segment_model(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add ``probability`` and ``predicted`` to rows with the four metrics, by a model that an earlier job saved."""
-    return score_rows(PipelineModel.load(model_path), rows)
+    The model becomes the newest version of ``segment`` among the saved models in ``models_dir``.
+    """
+    fit = fit_segment_classifier(FundTables(spark, tables_dir))
+    ModelRegistry(spark, models_dir).publish("segment", fit.model.save)
+    return fit.scored.select("div_id", "ticker", "segment", "predicted", "probability", "is_test")
 
 
 def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    # A training set of one class yields one probability: class 1 then has 0.
-    probs = F.try_element_at(trees.vector_to_array("_probability"), F.lit(2))
-    scored = model.transform(rows).withColumn("probability", F.coalesce(probs, F.lit(0.0)))
+    """Add ``probability`` of class 1 and ``predicted`` to rows with the four metrics."""
+    scored = trees.with_class1(model.transform(rows))
     return trees.drop_model_columns(scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int")))
 
 
 def cross_validate(t: FundTables, k: int = N_FOLDS) -> DataFrame:
-    """Refit on k-1 folds and score the held-out fold, for every fold."""
+    """Refit on k-1 folds and score the held-out fold, for every fold; one without rows has no figures."""
     rows = funds.labelled_payment_rows(t)
     folded = splits.stratified_folds(rows, "segment", [F.col("div_id").asc(), F.col("market_cap").asc_nulls_first()], k)
     folded = materialize(folded, "folds")
-    parts = []
-    for fold in range(k):
-        scored, _ = fit_and_score(folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold))
-        parts.append(scored.select("fold", "segment", "predicted"))
-    scored_all = parts[0]
-    for p in parts[1:]:
-        scored_all = scored_all.unionByName(p)
-    metrics = mt.binary_metrics(scored_all.where(F.col("predicted").isNotNull()), "segment", "predicted",
-                                group_by=["fold"]).select("fold", "accuracy", "f1")
-    sizes = scored_all.groupBy("fold").agg(F.count(F.lit(1)).alias("n_rows"))
-    per_fold = sizes.join(metrics, "fold", "left").select(F.col("fold").cast("int"), "accuracy", "f1", "n_rows")
+    parts = [fit_and_score(folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold))[0].select("fold", "segment", "predicted")
+             for fold in range(k)]
+    metrics = mt.binary_metrics(reduce(DataFrame.unionByName, parts), "segment", "predicted", group_by=["fold"])
+    folds = t.spark.range(k).select(F.col("id").cast("int").alias("fold"))
+    per_fold = folds.join(metrics.select(F.col("fold").cast("int"), "accuracy", "f1", "n_rows"), "fold", "left").select(
+        "fold", "accuracy", "f1", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+    per_fold = materialize(per_fold, "fold-figures")
     mean = per_fold.agg(
         F.lit(None).cast("int").alias("fold"), F.avg("accuracy").alias("accuracy"), F.avg("f1").alias("f1"),
         F.sum("n_rows").cast("long").alias("n_rows"),

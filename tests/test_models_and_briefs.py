@@ -33,14 +33,14 @@ def test_dividend_forest_learns_planted_signal_and_repeats(spark, scratch):
     test = fit.scored.where("is_test AND predicted IS NOT NULL")
     baseline = test.agg(F.stddev_pop("amount")).first()[0]
     assert fit.test_rmse < 0.5 * baseline
-    assert fit.scored.where("ret_1y IS NULL AND predicted IS NOT NULL").count() == 0
+    assert fit.scored.where("ret_1y IS NULL").count() == 3 and fit.scored.where("predicted IS NULL").count() == 0
     lo, hi = fit.scored.where("NOT is_test").agg(F.min("amount"), F.max("amount")).first()
     assert fit.scored.where(f"predicted < {lo} OR predicted > {hi}").count() == 0
     again = fit_dividend_model(rows.repartition(5), feats, ["div_id"], trees=20, max_depth=6)
     assert again.test_rmse == pytest.approx(fit.test_rmse, rel=1e-9)
     reloaded = PipelineModel.load(f"{scratch}/m")
-    a = fit.model.transform(rows.where("ret_1y IS NOT NULL")).select("div_id", "_prediction").orderBy("div_id").collect()
-    b = reloaded.transform(rows.where("ret_1y IS NOT NULL")).select("div_id", "_prediction").orderBy("div_id").collect()
+    a = fit.model.transform(rows).select("div_id", "_prediction").orderBy("div_id").collect()
+    b = reloaded.transform(rows).select("div_id", "_prediction").orderBy("div_id").collect()
     assert a == b
 
 

@@ -47,24 +47,6 @@ def test_jobs_release_only_their_own_tables(spark):
     assert not any(os.path.exists(f.removeprefix("file://")) for f in outer.inputFiles())
 
 
-def test_classifier_without_complete_rows_answers_with_class_shares(spark):
-    rows = spark.createDataFrame([(i, "T", i % 4 > 0, None, 1.0, 1.0, 1.0) for i in range(8)],
-                                 "div_id long, ticker string, up boolean, ret_1y double, sharpe_z double, vol_z double, drawdown_z double")
-    rows = rows.withColumn("segment", F.col("up").cast("int"))
-    scored, model = segment_model.fit_and_score(rows, rows)
-    assert model is None and {(r.predicted, r.probability) for r in scored.collect()} == {(1, 0.75)}
-
-
-def test_saved_classifier_scores_alike(spark, scratch):
-    rows = spark.createDataFrame([(i, f"T{i}", i % 2, float(i % 2), 1.0, float(i), 1.0) for i in range(40)],
-                                 "div_id long, ticker string, segment int, ret_1y double, sharpe_z double, vol_z double, drawdown_z double")
-    scored, model = segment_model.fit_and_score(rows, rows, trees=5)
-    model.write().save(f"{scratch}/model")
-    again = segment_model.score_with_segment_model(rows, f"{scratch}/model")
-    key = lambda df: sorted((r.div_id, r.predicted, r.probability) for r in df.collect())
-    assert key(again) == key(scored) and all(p == i % 2 for i, p, _ in key(scored))
-
-
 def test_no_score_over_no_rows(spark):
     none = spark.createDataFrame([], "actual int, predicted int")
     assert metrics.binary_metrics(none).first().accuracy is None
