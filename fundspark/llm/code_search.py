@@ -68,7 +68,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     width = 8 if stats["n"] < 1 << 12 else 16  # about one code for each value of a segment
     segments, most = stats["words"] * WORD_BITS // width, min(k, stats["rows"])
     index = materialize(_segments(known, width), "segments")
-    open_, best, done = asked, None, None
+    # Only codes no further than the k-th best so far leave the join.
+    open_, best, done = asked.withColumn("worst", F.lit(stats["words"] * WORD_BITS)), None, None
     best_first = Window.partitionBy("query").orderBy("distance", "neighbor_id")
     apart = _segment_distances("query", "code", stats["words"], width)
     # A pair meets in every segment within the radius; it counts where its closest segment comes first.
@@ -78,9 +79,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         flips = [sum(1 << b for b in bits) for bits in combinations(range(width), radius)]
         masks = queries.sparkSession.createDataFrame([(m,) for m in flips], "flip int")  # 12,870 at most
         probes = _segments(open_.withColumnRenamed("query", "code"), width).crossJoin(F.broadcast(masks)).select(
-            F.col("code").alias("query"), "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
-        met = probes.join(index, ["segment", "value"]).where(first_meeting).select(
-            "query", "ids", sum(apart[1:], apart[0]).alias("distance"))
+            F.col("code").alias("query"), "worst", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+        distance = sum(apart[1:], apart[0])
+        met = probes.join(index, ["segment", "value"]).where(first_meeting & (distance <= F.col("worst"))).select(
+            "query", "ids", distance.alias("distance"))
         # The k nearest rows lie in the k nearest codes, ordered by distance and smallest id.
         near = met.withColumn("rank", F.row_number().over(codes_first)).where(F.col("rank") <= k)
         found = near.select("query", "distance", F.explode("ids").alias("neighbor_id"))
@@ -88,12 +90,13 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
             found = found.unionByName(best.join(open_, "query", "left_semi"))
         best = materialize(found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k).drop("rank"), "best")
         covered = segments * (radius + 1) - 1
-        ended = best.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("worst")).where(
-            (F.col("n") >= most) & ((F.col("worst") <= covered) | F.lit(radius == width)))
-        ended = materialize(ended.select("query"), "ended")
+        reached = best.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("worst")).where(F.col("n") >= most)
+        reached = materialize(reached.select("query", "worst"), "reached")
+        ended = reached.where((F.col("worst") <= covered) | F.lit(radius == width)).select("query")
         final = best.join(ended, "query")
         done = final if done is None else done.unionByName(final)
-        open_ = materialize(open_.join(ended, "query", "left_anti"), "open")
+        left = open_.join(ended, "query", "left_anti").withColumnRenamed("worst", "before")
+        open_ = materialize(left.join(reached, "query", "left").select("query", F.coalesce("worst", "before").alias("worst")), "open")
         if open_.isEmpty():
             break
     ranked = done.withColumn("rank", F.row_number().over(best_first))
