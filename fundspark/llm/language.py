@@ -26,7 +26,7 @@ from fundspark.session import ship_package
 
 #: Labelled documents of each language that the field is trained on: those with the smallest hash of their id.
 SAMPLE = 600
-#: Longer documents are left out of that sample (not of the prediction), so that it has a bounded size.
+#: A longer document is represented in that sample by a passage of this length (predictions read all of it).
 SAMPLE_CHARS = 20_000
 FOLDS, HELD_OUT = 4, 2
 TABLE = 1 << 16
@@ -36,6 +36,11 @@ UNKNOWN = "und"
 KEPT_WORDS = 300_000
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-case runs of letters.  The pattern also takes signs such as a raised 2, which alone are no word."""
+    return [w for w in LETTERS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def word_features(word: str) -> list[int]:
     """Table rows of a lower-case word: the word, its prefixes and suffixes, and up to four inner n-grams."""
     w = f"<{word}>"
@@ -110,7 +115,7 @@ def train(texts: Sequence[str], languages: Sequence[str], steps: int = 300, seed
     known: dict[str, list[int]] = {}
     pools: list[list[np.ndarray]] = [[] for _ in names]
     for text, language in zip(texts, languages, strict=True):
-        words = LETTERS.findall(text.lower())
+        words = words_of(text)
         if words:
             pools[names.index(language)].append(np.array([known.setdefault(w, word_features(w)) for w in words]))
     weights, start, moves = np.zeros((TABLE, k)), np.zeros(k), np.zeros((k, k))
@@ -203,7 +208,7 @@ def predict(model: LanguageModel, texts: Iterator[str]) -> Iterator[tuple[str, f
 
     held, size = [], 0
     for text in texts:
-        held.append(LETTERS.findall(text.lower()))
+        held.append(words_of(text))
         size += len(held[-1])
         if size > 200_000 or len(held) >= 5_000:
             yield from flush(held)
@@ -214,11 +219,13 @@ def predict(model: LanguageModel, texts: Iterator[str]) -> Iterator[tuple[str, f
 
 def train_on_documents(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Train on documents with a language, outside the held-out fold (crc32 of the doc_id as text, modulo 4, is 2)."""
-    usable = docs.where(F.col("lang").isNotNull() & (fold_of("doc_id", FOLDS) != HELD_OUT) & (F.length("text") <= SAMPLE_CHARS))
-    keyed = usable.select("lang", F.xxhash64("doc_id", "text").alias("key"), "text")
+    usable = docs.where(F.col("lang").isNotNull() & (fold_of("doc_id", FOLDS) != HELD_OUT) & F.col("text").isNotNull())
+    key = F.xxhash64("doc_id", "text")
+    place = F.pmod(key, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    keyed = usable.select("lang", key.alias("key"), F.substring("text", place.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
     first = Window.partitionBy("lang").orderBy("key")
     chosen = keyed.select("lang", "key").distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample)
-    # At most ``sample`` short texts for each language.
+    # At most ``sample`` passages for each language.
     rows = keyed.join(F.broadcast(chosen), ["lang", "key"]).select("lang", "n", "text").collect()
     rows.sort(key=lambda r: (r.lang, r.n))
     return train([r.text for r in rows], [r.lang for r in rows])

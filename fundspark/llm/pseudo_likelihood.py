@@ -150,7 +150,8 @@ def log_likelihoods(net: Sequence[np.ndarray], texts: Sequence[bytes], words: Vo
 
 def corpus_vocabulary(docs: DataFrame, size: int = OWN_WORDS) -> Vocabulary:
     """The most frequent words of all texts (ties in byte order), most frequent first."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")  # as bytes are lower-cased
+    words = docs.select(F.explode(F.split(lowered, r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect()
     return Vocabulary({r.word.encode(): i for i, r in enumerate(top)})
 

@@ -59,3 +59,14 @@ def test_tables_without_rows_or_labels(spark):
     docs = spark.createDataFrame([(1, "words here", None)], "doc_id long, text string, lang string")
     assert [r.lang_pred for r in language.with_language(docs, language.train_on_documents(docs)).collect()] == ["und"]
     assert language.with_language(docs.limit(0), language.train_on_documents(docs)).count() == 0
+
+
+def test_signs_are_no_letters():
+    assert language.words_of("² ½ 12 _") == [] and language.words_of("5 m² Größe") == ["m²", "größe"]
+
+
+def test_a_language_of_long_texts_only_is_learned(spark):
+    rows = [(i, "the cat and the dog " * 4, "en") for i in range(60)] + [(100 + i, "le chat et le chien " * 3000, "fr") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_on_documents(docs)
+    assert [p[0] for p in language.predict(model, ["le chien et le chat", "the dog and the cat", "²"])] == ["fr", "en", "und"]

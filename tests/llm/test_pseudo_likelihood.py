@@ -56,3 +56,9 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     words = pl.corpus_vocabulary(docs)
     assert pl.with_pseudo_likelihood(docs, pl.train_on_corpus(docs, words), words).count() == 0
+
+
+def test_capitals_beyond_ascii_find_their_entry(spark):
+    docs = spark.createDataFrame([("École École ÉCOLE",)], "text string")
+    words = pl.corpus_vocabulary(docs)
+    assert {w for w in words} == {"École".encode().lower(), "ÉCOLE".encode().lower()}
