@@ -16,6 +16,7 @@ from fundspark.session import materialize
 PORTFOLIO_WINDOW = ("2023-01-01", "2024-01-01")
 CANDIDATE_WINDOW = ("2023-09-24", "2024-09-24")
 N_CANDIDATES = 30
+BLOCK_TICKERS = 500  # tickers of a block of the covariance matrix
 
 
 def most_held(positions: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
@@ -125,8 +126,10 @@ def return_covariance(spark: SparkSession, tables_dir: str, tickers: Sequence[st
     """Sample covariance of daily returns for every ordered pair of universe tickers.
 
     Each ticker's deviations from its mean are kept as one array over the
-    shared dates.  A pair is computed once, from its two arrays, and returned
-    in both orders, so the join makes no more rows than the result has.
+    shared dates.  Tickers are dealt to blocks, and each pair of blocks is one
+    key of the join, so the work is spread over tasks however many tickers
+    there are.  A pair is computed once, from its two arrays, and returned in
+    both orders.
     """
     universe, panel = panel_frame(FundTables(spark, tables_dir), tickers, start, end)
     series = panel.groupBy("ticker").agg(
@@ -135,7 +138,12 @@ def return_covariance(spark: SparkSession, tables_dir: str, tickers: Sequence[st
     deviations = materialize(universe.join(series, "ticker", "left").select(
         "ticker", F.transform("days", lambda day: day["ret"] - F.col("mean")).alias("dev")
     ), "return-deviations")
-    pairs = deviations.alias("a").join(deviations.alias("b"), F.col("a.ticker") <= F.col("b.ticker"))
+    blocks = max(1, -(-deviations.count() // BLOCK_TICKERS))
+    dealt = deviations.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
+    first = dealt.select("*", F.explode(F.sequence("block", F.lit(blocks - 1).cast("long"))).alias("other"))
+    second = dealt.select("ticker", "dev", F.col("block").alias("other"), F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("block"))
+    pairs = first.alias("a").join(second.alias("b"), ["block", "other"]).where(
+        (F.col("block") < F.col("other")) | (F.col("a.ticker") <= F.col("b.ticker")))
     products = F.zip_with("a.dev", "b.dev", lambda x, y: x * y)
     n_dates = F.coalesce(F.size("a.dev"), F.lit(0))
     cov = pairs.select(

@@ -366,3 +366,18 @@ def test_training_partitions_grow_with_rows():
     assert trees.train_partitions(0) == trees.TRAIN_PARTITIONS
     assert trees.train_partitions(trees.TRAIN_PARTITIONS * trees.ROWS_PER_TRAIN_PARTITION) == trees.TRAIN_PARTITIONS
     assert trees.train_partitions(100 * trees.ROWS_PER_TRAIN_PARTITION + 1) == 101
+
+
+def test_covariance_is_spread_over_blocks(spark, sf0001, monkeypatch):
+    from fundspark.plans import prices as plans
+
+    def figures():
+        found = plans.return_covariance(spark, sf0001)
+        assert not any(op in found._jdf.queryExecution().executedPlan().toString() for op in ("NestedLoop", "CartesianProduct"))
+        rows = {(r.ticker_a, r.ticker_b): r.covariance for r in found.collect()}
+        assert len(rows) == found.count()
+        return rows
+
+    one = figures()
+    monkeypatch.setattr(plans, "BLOCK_TICKERS", 3)
+    assert figures() == pytest.approx(one)
