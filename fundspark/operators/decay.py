@@ -4,36 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DECAYED_METRICS = ["ret_1y", "sharpe_z", "vol_z", "drawdown_z"]
 DEFAULT_RATE = 0.01  # per day: a half-life of about 69 days
 
 
-def decay_weights(scores: DataFrame, date_col: str = "as_of", rate: float = DEFAULT_RATE) -> DataFrame:
-    """Add ``age`` (days before the table-wide latest date) and ``weight = exp(-rate * age)``.
-
-    The latest date is a one-row aggregate broadcast to every task, not a
-    window over the whole table.
-    """
-    latest = scores.agg(F.max(date_col).alias("_latest"))
-    return (
-        scores.crossJoin(F.broadcast(latest))
-        .withColumn("age", F.datediff("_latest", date_col))
-        .withColumn("weight", F.exp(F.lit(-float(rate)) * F.col("age")))
-        .drop("_latest")
-    )
-
-
-def own_weights(scores: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
-    """Add ``weight = exp(-rate * age)`` with the age counted from the ticker's own latest date."""
-    latest = scores.groupBy(F.col("ticker").alias("_ticker")).agg(F.max("as_of").alias("_latest"))
-    aged = scores.join(latest, scores["ticker"].eqNullSafe(latest["_ticker"]))
-    weight = F.exp(F.lit(-float(rate)) * F.datediff("_latest", "as_of"))
-    return aged.withColumn("weight", weight).drop("_ticker", "_latest")
-
-
 # Weighted sums are accumulated as exact decimals: a floating-point sum
 # depends on the order in which partial sums meet after the shuffle, and the
 # growth label compares these means with a quantile of themselves, so every
@@ -46,29 +23,29 @@ def exact_sum(c):
     return F.sum(c.cast(EXACT_SUM)).cast("double")
 
 
-def decayed_means(weighted: DataFrame, key: str = "ticker", metrics: Sequence[str] = DECAYED_METRICS) -> DataFrame:
-    """Weighted mean per key; a metric with any missing value is missing.
+def daily_sums(scores: DataFrame, metrics: Sequence[str] = DECAYED_METRICS) -> DataFrame:
+    """Per fund and day: number of snapshots, and each metric's sum and count of values.
+
+    Combined in every task before the shuffle, so a fund with a third of all
+    snapshots sends one row per task and day, and then has one row per day.
+    """
+    sums = [a for m in metrics for a in (exact_sum(F.col(m)).alias(m), F.count(m).alias(f"_n_{m}"))]
+    return scores.groupBy("ticker", "as_of").agg(F.count(F.lit(1)).alias("n_rows"), *sums)
+
+
+def means_of_sums(sums: DataFrame, rate: float = DEFAULT_RATE, metrics: Sequence[str] = DECAYED_METRICS) -> DataFrame:
+    """Decayed mean per fund from its :func:`daily_sums`; a metric with any missing value is missing.
 
-    ``sum`` skips nulls and would silently re-weight the rest, so each mean
-    is guarded by ``count(x) == count(*)``.  One partial aggregation per task,
-    one shuffle by key; the sums are exact, so the result does not depend on
-    partitioning or retries.
+    ``weight = exp(-rate * age)``, with the age counted from the fund's own latest day.
     """
-    aggs = []
-    for m in metrics:
-        aggs += [
-            exact_sum(F.col("weight") * F.col(m)).alias(f"_swx_{m}"),
-            F.count(m).alias(f"_n_{m}"),
-        ]
-    grouped = weighted.groupBy(key).agg(exact_sum(F.col("weight")).alias("_sw"), F.count(F.lit(1)).alias("n_rows"), *aggs)
-    return grouped.select(
-        key,
-        *[
-            F.when(F.col(f"_n_{m}") == F.col("n_rows"), F.try_divide(F.col(f"_swx_{m}"), F.col("_sw"))).alias(m)
-            for m in metrics
-        ],
-        "n_rows",
-    )
+    latest = F.max("as_of").over(Window.partitionBy("ticker"))
+    weighted = sums.withColumn("_weight", F.exp(F.lit(-float(rate)) * F.datediff(latest, "as_of")))
+    weight = F.col("_weight")
+    grouped = weighted.groupBy("ticker").agg(
+        exact_sum(weight * F.col("n_rows")).alias("_sw"), F.sum("n_rows").alias("n_rows"),
+        *[exact_sum(weight * F.col(m)).alias(m) for m in metrics], *[F.sum(f"_n_{m}").alias(f"_n_{m}") for m in metrics])
+    means = [F.when(F.col(f"_n_{m}") == F.col("n_rows"), F.try_divide(F.col(m), F.col("_sw"))).alias(m) for m in metrics]
+    return grouped.select("ticker", *means, "n_rows")
 
 
 def decayed_fund_metrics(clean_scores: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
@@ -78,4 +55,4 @@ def decayed_fund_metrics(clean_scores: DataFrame, rate: float = DEFAULT_RATE) ->
     with ages from the table's latest date (all weights of a fund differ by
     one factor), and the newest weight is always 1, however old the fund's data.
     """
-    return decayed_means(own_weights(clean_scores, rate))
+    return means_of_sums(daily_sums(clean_scores), rate)

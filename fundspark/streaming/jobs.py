@@ -12,7 +12,7 @@ from fundspark.functions.text import normalize_ticker
 from fundspark.operators import cleaning, context, timeseries as ts
 from fundspark.operators.briefs import latest_replies
 from fundspark.operators.cleaning import SCORE_METRICS, nan_to_null
-from fundspark.operators.decay import DECAYED_METRICS, DEFAULT_RATE, exact_sum, own_weights
+from fundspark.operators.decay import DEFAULT_RATE, daily_sums, means_of_sums
 from fundspark.functions.dates import parse_compact_date
 from fundspark.session import stored_for_block, work_path
 from fundspark.plans.ingest import PRICES_INGEST_SQL
@@ -209,20 +209,11 @@ def start_decayed_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
     clean = parsed.where(F.col("_as_of").isNotNull()).select(
         normalize_ticker("ticker").alias("ticker"), F.col("_as_of").alias("as_of"), *[nan_to_null(c) for c in SCORE_METRICS]
     ).dropDuplicates()
-    # Sums per fund and date: weights are applied on output, from the fund's latest date, so none can overflow.
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for m in DECAYED_METRICS:
-        aggs += [exact_sum(F.col(m)).alias(m), F.count(m).alias(f"_n_{m}")]
-    state = clean.groupBy("ticker", "as_of").agg(*aggs)
+    # Weights are applied on output, from the fund's latest date, so none can overflow.
+    state = daily_sums(clean)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sums = own_weights(batch, rate).groupBy("ticker").agg(
-            exact_sum(F.col("weight") * F.col("n_rows")).alias("_sw"), F.sum("n_rows").alias("_rows"),
-            *[exact_sum(F.col("weight") * F.col(m)).alias(m) for m in DECAYED_METRICS],
-            *[F.sum(f"_n_{m}").alias(f"_n_{m}") for m in DECAYED_METRICS])
-        means = [F.when(F.col(f"_n_{m}") == F.col("_rows"), F.try_divide(F.col(m), F.col("_sw"))).alias(m) for m in DECAYED_METRICS]
-        result = sums.select("ticker", *means, F.col("_rows").alias("n_rows"))
-        result.write.mode("overwrite").parquet(f"{out_dir}/decayed")
+        means_of_sums(batch, rate).write.mode("overwrite").parquet(f"{out_dir}/decayed")
 
     metrics = (state.writeStream.outputMode("complete").foreachBatch(write)
                .option("checkpointLocation", f"{out_dir}/_progress_decayed").trigger(availableNow=True).start())

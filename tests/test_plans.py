@@ -52,3 +52,12 @@ def test_holdings_are_reduced_before_every_shuffle(spark, sf0001):
     top = lines[exchanges[0]]
     assert "hashpartitioning(portfolio_id" in top and "ticker" not in top
     assert "functions=[sum(value" in lines[exchanges[0] + 1]
+
+
+def test_snapshots_become_daily_sums_before_they_meet_by_fund(spark, sf0001):
+    """A fund with a third of all snapshots reaches one task as one row per day."""
+    lines = [line.lstrip(" :+-") for line in plan_text(funds.decayed_fund_metrics(spark, sf0001)).splitlines()]
+    by_fund = [i for i, line in enumerate(lines) if line.startswith("Exchange hashpartitioning(ticker") and "as_of" not in line]
+    assert len(by_fund) == 1
+    below = lines[by_fund[0] + 1]
+    assert below.startswith("HashAggregate") and "as_of" in below
