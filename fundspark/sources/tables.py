@@ -22,6 +22,7 @@ RAW_SCHEMAS: dict[str, str] = {
         "adj_close double, volume bigint, loaded_at timestamp"
     ),
     "holdings": "portfolio_id bigint, ticker string, value double",
+    "holdings_loads": "portfolio_id bigint, ticker string, value double, loaded_at timestamp",
     "goals": "portfolio_id bigint, target_return double, max_volatility double, new_cash double",
     "indicator_catalog": "position int, name string, symbol string",
     "indicator_bars": (
