@@ -18,13 +18,17 @@ def read_loads(spark: SparkSession, source_dir: str, table: str, files_glob: str
                files_per_batch: int | None = None) -> DataFrame:
     """Stream the raw loads of ``table`` from ``source_dir`` with its declared schema.
 
-    ``files_glob`` selects the files of the table (``<table>*.parquet`` by
-    default); ``files_per_batch`` caps each micro-batch.
+    ``files_glob`` selects the loads of the table (``<table>*.parquet`` by
+    default), each a file or a folder of part files; ``files_per_batch`` caps
+    each micro-batch.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", files_glob or f"{table}*.parquet")
+    loads = files_glob or f"{table}*.parquet"
+    if not set(loads) & set("*?[{"):
+        loads = f"{{{loads}}}"  # a stream reads a single file only through a pattern
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{loads}")
 
 
 def run_available(query: StreamingQuery) -> None:
