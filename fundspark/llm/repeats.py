@@ -7,9 +7,9 @@ A unit is a byte or a word; *earlier* means a smaller doc_id, or an earlier star
    with one anchor is a segment.
 2. Groups with a single segment are gone after one shuffle of hashes.  Where all segments of a group are
    copies of one text, the first copy stays and there is nothing to compare.
-3. The distinct texts of the other groups are sent, once each, to the text index that the caller brings
-   (a suffix array, an FM-index): it tells which of their windows are equal.  A group with very many
-   texts is dealt out by single windows instead.
+3. The distinct texts of the other groups meet, once each.  Those that agree with another in enough units
+   around the anchor go to the text index that the caller brings (a suffix array, an FM-index): it tells
+   which of their windows are equal.  A group with very many texts is dealt out by single windows instead.
 4. Repeated windows go back to their documents as ranges of units.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.text import small_batches, texts_as_bytes
-from fundspark.session import materialize, ship_package
+from fundspark.session import materialize, ship_package, shuffles_freed
 
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -34,6 +34,9 @@ BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 SLICE_BITS = 20
 #: Units indexed at once, and distinct texts of an anchor from which it is dealt out by windows.
 INDEX_UNITS, GROUP_TEXTS = 1 << 19, 2_000
+#: Ranges of places of an anchor in its window, for each of which texts are told apart before they are indexed.
+CONTEXTS = 4
+RANGES = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("lo", pa.int32()), ("hi", pa.int32())])
 
 #: Texts, the window's length and where each text's anchor begins -> for each window of each text, in order, a
 #: number that equal windows share.  Equal windows have the anchor at the same place.
@@ -79,23 +82,26 @@ def segments(values: np.ndarray, window: int, anchor: int) -> np.ndarray:
         sums = np.r_[np.uint64(0), np.cumsum(part * _powers(int(BASE))[:n])]
         inverse = _powers(int(BASE_INVERSE))
 
-        def hashed(a: np.ndarray, b: np.ndarray, sums: np.ndarray = sums, inverse: np.ndarray = inverse) -> np.ndarray:
-            h = (sums[b] - sums[a]) * inverse[a]
-            h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-            return h ^ (h >> np.uint64(29))
+        def hashed(before: np.ndarray, after: np.ndarray, inverse: np.ndarray) -> np.ndarray:
+            h = (after - before) * inverse
+            h ^= h >> np.uint64(31)
+            h *= np.uint64(0xBF58476D1CE4E5B9)
+            h ^= h >> np.uint64(29)
+            return h
 
-        places = np.arange(n - anchor + 1)
-        grams = hashed(places, places + anchor)
+        places = np.arange(n - anchor + 1, dtype=np.uint64)
+        grams = hashed(sums[:len(places)], sums[anchor:], inverse[:len(places)])
         low = np.uint64((1 << SLICE_BITS) - 1)
-        least, span, width, windows = grams & ~low | places.astype(np.uint64), 1, window - anchor + 1, n - window + 1
+        least, span, width, windows = grams & ~low | places, 1, window - anchor + 1, n - window + 1
         while span * 2 <= width:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
         least = np.minimum(least[:windows], least[width - span:width - span + windows]) & low
         starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
         counts = np.diff(np.r_[starts, windows])
-        found.append(np.stack([grams[least[starts].astype(np.int64)], hashed(starts, starts + counts - 1 + window),
-                               (starts + at).astype(np.uint64), counts.astype(np.uint64), least[starts] - starts.astype(np.uint64)]))
+        content = hashed(sums[starts], sums[starts + counts - 1 + window], inverse[starts])
+        found.append(np.stack([grams[least[starts].astype(np.int64)], content, (starts + at).astype(np.uint64),
+                               counts.astype(np.uint64), least[starts] - starts.astype(np.uint64)]))
     return np.concatenate(found, axis=1) if found else np.zeros((5, 0), np.uint64)
 
 
@@ -117,6 +123,16 @@ def _segment_rows(units: Units):
     return run
 
 
+def _anchor_rows(units: Units):
+    """The anchor hash of every segment, without its other columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = [segments(units.values(units.cut(t)), units.window, units.anchor)[0] for t in texts_as_bytes(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["anchor"])
+
+    return run
+
+
 def _cut_texts(units: Units):
     """Documents with the segments to compare -> the segments' texts, or their single windows for large groups."""
     names = ["shard", "anchor", "content", "doc_id", "version", "start", "skip", "lead", "text"]
@@ -140,9 +156,35 @@ def _cut_texts(units: Units):
     return run
 
 
+def may_repeat(texts: Sequence[bytes], leads: np.ndarray, units: Units) -> np.ndarray:
+    """Which texts may share a window with another one, by what surrounds their anchors.
+
+    A window has ``rest`` units beside its anchor.  If between ``low`` and ``high`` of them come first, then equal
+    windows agree on ``low`` units before the anchor and ``rest - high`` after it.  A text that agrees with no other
+    in any of these ranges has no repeated window: most texts with a common anchor share little more than that.
+    """
+    rest = units.window - units.anchor
+    step = -(-rest // CONTEXTS)
+    ranges = [(low, min(low + step, rest)) for low in range(0, rest, step)]
+    seen: dict[int, int] = {}  # the first text with a context
+    kept = np.zeros(len(texts), bool)
+    for i, (text, lead) in enumerate(zip(texts, leads.tolist(), strict=True)):
+        own = units.cut(text)
+        for low, high in ranges:
+            begin, end = lead - low, lead + units.window - high
+            if begin >= 0 and end <= len(own):
+                first = seen.setdefault(hash((low, units.join(own[begin:end]))), i)
+                if first != i:
+                    kept[first] = kept[i] = True
+    return kept
+
+
 def _compared(units: Units, index: Index, limit: int):
     """Texts sorted by shard -> ranges of windows that start earlier in another text (``anchor, content, lo, hi``)."""
     def repeated(t: pa.Table) -> pa.RecordBatch:
+        t = t.filter(pa.array(may_repeat(t.column("text").to_pylist(), t.column("lead").to_numpy(), units)))
+        if not t.num_rows:
+            return pa.RecordBatch.from_pylist([], RANGES)
         texts = t.column("text").to_pylist()
         sizes = np.array([(len(x.split()) if units.words else len(x)) - units.window + 1 for x in texts])
         same = index(texts, units.window, t.column("lead").to_numpy())
@@ -188,13 +230,11 @@ def _compared(units: Units, index: Index, limit: int):
 
 
 def _shared_segments(keyed: DataFrame, units: Units) -> DataFrame:
-    """The segments whose anchor is found more than once, stored.
-
-    A function of its own, so that Spark can remove the large shuffles of hashes once it returns.
-    """
+    """The segments whose anchor is found more than once, stored."""
     rows = keyed.mapInArrow(_segment_rows(units), "doc_id long, version int, anchor long, content long, start long, n int, lead int")
     # Counts are combined before their shuffle, and the planner can split a common anchor's rows in the join.
-    groups = rows.groupBy("anchor").count().where("count > 1").select("anchor")
+    anchors = keyed.select("text").mapInArrow(_anchor_rows(units), "anchor long")
+    groups = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     return materialize(rows.join(groups, "anchor"), "shared")
 
 
@@ -226,7 +266,8 @@ def repeated_ranges(docs: DataFrame, units: Units, index: Index) -> DataFrame:
 
 def without_repeats(docs: DataFrame, units: Units, index: Index) -> DataFrame:
     """``doc_id, n_units, n_removed, n_spans, kept``: every document with the units that are left of it."""
-    ranges = materialize(repeated_ranges(docs, units, index), "ranges")
+    with shuffles_freed(docs.sparkSession):  # those of hashes and of texts are each larger than the texts
+        ranges = materialize(repeated_ranges(docs, units, index), "ranges")
     ranges = ranges.select(F.col("doc_id").alias("id"), F.col("version").alias("v"), "ranges")
     keyed = docs.select("doc_id", _version().alias("version"), "text")
     joined = keyed.join(ranges, keyed["doc_id"].eqNullSafe(ranges["id"]) & (keyed["version"] == ranges["v"]), "left")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
 
 from fundspark.llm import byte_repeats, repeats, word_repeats
+from fundspark.session import FREE_SHUFFLES, shuffles_freed
 
 
 def plain(docs: dict[int, str | None], words: bool, window: int) -> dict[int, tuple[int, int, int, str]]:
@@ -76,6 +78,33 @@ def test_segments_do_not_depend_on_the_slice(monkeypatch):
     assert set(cut[0].tolist()) == set(whole[0].tolist()) and cut[3].sum() == whole[3].sum()
 
 
+def test_only_texts_with_a_common_window_are_indexed():
+    units = repeats.Units(words=False, window=10, anchor=4)
+    texts = [b"abcdefANCHghijkl", b"uvwxyzANCHmnopqr", b"123456ANCHghijkl", b"7890+-ANCHst"]
+    # The first and third share ANCHghijkl; the others have only the anchor in common.
+    assert repeats.may_repeat(texts, np.full(4, 6), units).tolist() == [True, False, True, False]
+    for place in range(7):  # one shared window, with the anchor anywhere in it
+        shared = b"abcdef"[6 - place:] + b"ANCH" + b"ghijkl"[:6 - place]
+        pair = [b"(" * 9 + shared + b")" * 9, b"[" * 9 + shared + b"]" * 9]
+        assert repeats.may_repeat(pair, np.full(2, 9 + place), units).all()
+
+
+def test_shuffles_are_removed_with_their_query(spark, tmp_path):
+    def shuffles() -> int:
+        manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return sum(b.toString().startswith("shuffle_") for b in spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(manager.getAllBlocks()))
+
+    before = shuffles()
+    with shuffles_freed(spark):
+        spark.range(1000).repartition(3, "id").write.parquet(str(tmp_path / "numbers"))
+    for _ in range(50):  # Spark removes them in the background
+        if shuffles() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffles() <= before
+    assert spark.conf.get(FREE_SHUFFLES, None) is None
+
+
 @pytest.mark.parametrize("module", [word_repeats, byte_repeats])
 def test_odd_rows(spark, module):
     text = " ".join(f"w{i}" for i in range(60))
