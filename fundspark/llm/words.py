@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import lru_cache
 
@@ -12,6 +13,12 @@ from tokenizers.models import BPE
 
 #: Words kept in a worker's memory, at about 150 bytes each.
 KEPT_WORDS = 800_000
+#: Words encoded in one call: the tokenizer returns far more than their ids, so this bounds a worker's memory.
+WORDS_AT_ONCE = 10_000
+#: Small letters that neither Unicode's normal form nor lower-casing changes.
+PLAIN_LETTERS = re.compile("[a-z\u00DF-\u00F6\u00F8-\u00FF\u0430-\u045F]+")
+#: What byte-level tokenizers write for each byte that isn't a visible sign of its own.
+BYTE_SIGNS = {b: chr(256 + i) for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def _tokenizer(tokenizer_json: str) -> Tokenizer:
@@ -34,6 +41,7 @@ class SeparateWordEncoder:
 
     def __init__(self, tokenizer_json: str, kept: int = KEPT_WORDS // 2):
         self.tokenizer, self.kept = _tokenizer(tokenizer_json), kept
+        self.tokens_of = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -50,13 +58,20 @@ class SeparateWordEncoder:
         # Python lower-cases a sigma by its place in the word, the tokenizer doesn't.
         return stem if "Σ" in stem else stem.lower(), word[len(stem):]
 
+    def _letters(self, word: str) -> bytes:
+        """The ids of a word of :data:`PLAIN_LETTERS`, by the model alone: the tokenizer's other steps only cost time."""
+        signs = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        return array("I", [t.id for t in self.tokens_of(signs)]).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = {w: self._parts_of(w) for w in set().union(*split) - self.known.keys()}
         unseen = list({p for pair in new.values() for p in pair} - self.parts.keys())
-        for at in range(0, len(unseen), 10_000):
-            some = unseen[at:at + 10_000]
+        self.parts.update((p, self._letters(p)) for p in unseen if PLAIN_LETTERS.fullmatch(p))
+        others = [p for p in unseen if p not in self.parts]
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            some = others[at:at + WORDS_AT_ONCE]
             found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self.parts.update(zip(some, (array("I", e.ids).tobytes() for e in found), strict=True))
         self.known.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in new.items())

@@ -29,6 +29,24 @@ def test_words_give_the_ids_of_whole_texts():
         assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == want
 
 
+def test_words_of_plain_letters_need_only_the_model():
+    with open(vocabulary(), encoding="utf-8") as f:
+        encoder = SeparateWordEncoder(f.read())
+    rng, plain, others = random.Random(3), encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            others.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    letters = ["abcdefghijklmnopqrstuvwxyz", "aeinstßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ", "абвгдежзийклмнопрстуфхцчшщъыьэюяѐёђѓєѕіїјљњћќѝўџ"]
+    text = " ".join("".join(rng.choices(rng.choice(letters), k=rng.randint(1, 12))) for _ in range(3_000))
+    text += " " + text.title().replace(" ", ", ")
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert set(others) <= {"", ","}
+
+
 @pytest.mark.parametrize("capacity", [4096, 100])
 def test_cuts(capacity):
     for n in range(1, 3 * capacity):
