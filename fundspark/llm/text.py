@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import ctypes
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,18 +37,41 @@ def texts_as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [t or b"" for t in column.cast(kind).to_pylist()]
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system: Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        getattr(ctypes.CDLL(None), "malloc_trim", int)(0)
+
+
+_HELD: dict[Hashable, Any] = {}
+
+
+def held_by_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What tasks of one kind share in a worker process: the first one makes it, a task of another kind frees it."""
+    if key not in _HELD:
+        free_held()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
+def free_held() -> None:
+    """Drop what earlier tasks left in this worker process."""
+    if _HELD:
+        _HELD.clear()
+        _return_memory()
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows, few at a time, so that a task never holds Python copies of a whole batch of texts.
 
-    Python workers outlive their tasks, so after the last row freed memory goes back to the system.
+    After the last row freed memory goes back to the system.
     """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
     batch = None
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux":
-        getattr(ctypes.CDLL(None), "malloc_trim", int)(0)
+    _return_memory()
 
 
 def fold_of(key: Column | str, folds: int) -> Column:
@@ -79,6 +103,7 @@ def with_text_column(docs: DataFrame, out: str, kind: str, scorer: Callable[[],
     text = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_held()
         score = scorer()
         for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([*batch.columns, score(texts_as_bytes(batch.column(text)))], [*batch.schema.names, "out"])

@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+from fundspark.llm.text import held_by_worker
+
 #: Words kept in a worker's memory, at about 150 bytes each.
 KEPT_WORDS = 800_000
 #: Words encoded in one call: the tokenizer returns far more than their ids, so this bounds a worker's memory.
@@ -46,10 +47,9 @@ class SeparateWordEncoder:
         self.parts: dict[str, bytes] = {}
 
     @staticmethod
-    @lru_cache(maxsize=1)
     def shared(tokenizer_json: str) -> SeparateWordEncoder:
         """One encoder for all tasks of a worker process."""
-        return SeparateWordEncoder(tokenizer_json)
+        return held_by_worker((SeparateWordEncoder, tokenizer_json), lambda: SeparateWordEncoder(tokenizer_json))
 
     def _parts_of(self, word: str) -> tuple[str, str]:
         stem = word.rstrip(self.PUNCTUATION)
@@ -87,8 +87,8 @@ class WordEncoder:
     """Gives the same ids as ``tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level tokenizer never merges across a single space between two words: the space begins the
-    next token.  So a text is the sum of its words, and those unseen so far are encoded together, in one
-    call, and told apart by the tokens that begin with a space.  A text with other white space next to a space
+    next token.  So a text is the sum of its words, and those unseen so far are encoded together, thousands
+    in one call, and told apart by the tokens that begin with a space.  A text with other white space next to a space
     is encoded whole.
     """
 
@@ -100,10 +100,9 @@ class WordEncoder:
         self.known: dict[str, bytes | None] = {}
 
     @staticmethod
-    @lru_cache(maxsize=1)
     def shared(tokenizer_json: str) -> WordEncoder:
         """One encoder for all tasks of a worker process."""
-        return WordEncoder(tokenizer_json)
+        return held_by_worker((WordEncoder, tokenizer_json), lambda: WordEncoder(tokenizer_json))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -111,11 +110,12 @@ class WordEncoder:
         known = self.known
         new = list(set().union(*parts) - known.keys())
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        if plain:
-            [found] = self.tokenizer.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            some = plain[at:at + WORDS_AT_ONCE]
+            [found] = self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
             cuts, raw = [*np.flatnonzero(self.spaced[ids]).tolist(), len(ids)], ids.tobytes()
-            known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(plain, cuts[:-1], cuts[1:], strict=True))
+            known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(some, cuts[:-1], cuts[1:], strict=True))
         if len(plain) < len(new):
             known.update(dict.fromkeys(set(new).difference(plain)))
         heads = self.tokenizer.encode_batch_fast([p[0] for p in parts], add_special_tokens=False)

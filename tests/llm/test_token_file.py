@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import weakref
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from fundspark.llm import token_file
+from fundspark.llm import text, token_file, words
 from fundspark.llm.words import WordEncoder
 
 
@@ -40,6 +41,35 @@ def test_words_give_the_ids_of_whole_texts():
         assert got == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_new_words_are_encoded_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(words, "WORDS_AT_ONCE", 100)
+    with open(vocabulary(), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    plain, sizes = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            sizes.extend(len(t.split()) for t in texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    numbered = " ".join(f"word{i}" for i in range(1_234))
+    assert np.frombuffer(encoder.encode([numbered])[0], "<u4").tolist() == plain.encode(numbered, add_special_tokens=False).ids
+    assert max(sizes) == 100
+
+
+def test_a_worker_frees_the_encoder_for_other_work():
+    with open(vocabulary(), encoding="utf-8") as f:
+        tokenizer = f.read()
+    encoder = WordEncoder.shared(tokenizer)
+    assert WordEncoder.shared(tokenizer) is encoder
+    gone = weakref.ref(encoder)
+    del encoder
+    text.held_by_worker("other work", dict)
+    assert gone() is None
+    text.free_held()
+
+
 def test_stored_ids_follow_document_order(spark, monkeypatch):
     monkeypatch.setattr(token_file, "CHUNK", 500)
     rows = [(100 - i, t, 5) for i, t in enumerate(TEXTS)] + [(7, "again", 1), (7, "again", 1), (None, "no id", 1)]
