@@ -142,3 +142,23 @@ def test_indicator_text_prints_nulls_as_empty_fields(spark):
 def test_tree_helpers_detect_incomplete_rows(spark):
     df = spark.createDataFrame([(1.0, float("nan")), (1.0, 2.0), (None, 1.0)], "a double, b double")
     assert df.where(trees.complete(df, ["a", "b"])).count() == 1
+
+
+def test_rebalance_briefs_of_odd_rows(spark, scratch):
+    """Lots without a portfolio are not listed, repeated goals give a brief each, missing values read n/a.  All rows are made up."""
+    from fundspark.plans.briefs import rebalance_brief
+    from fundspark.sources.tables import RAW_SCHEMAS
+
+    tables = {
+        "holdings": [(1, "bbb", 2.0), (1, "BBB ", 2.0), (1, "BBB", 0.5), (1, "AAA", None), (1, None, 4.0), (2, "AAA", None), (None, "AAA", 3.0)],
+        "goals": [(1, 0.1, None, 10.0), (1, 0.2, 0.3, None), (3, 0.1, 0.1, 1.0)],
+        "prices": [],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    got = sorted(tuple(r) for r in rebalance_brief(spark, scratch, instructions="Go.").fillna(0, "portfolio_id").collect())
+    limits = "budget: {}\ntarget_return: {}\nmax_volatility: {}"
+    listed = "4.00\nAAA | n/a\nBBB | 2.50"
+    assert got == [(key, "\n\n".join([lines, "", limits.format(*figures), "Go."])) for key, lines, figures in [
+        (0, "", ("3.00", "n/a", "n/a")), (1, listed, ("16.50", "0.10", "n/a")), (1, listed, ("6.50", "0.20", "0.30")),
+        (2, "AAA | n/a", ("0.00", "n/a", "n/a"))]]

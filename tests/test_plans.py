@@ -54,6 +54,16 @@ def test_holdings_are_reduced_before_every_shuffle(spark, sf0001):
     assert "functions=[sum(value" in lines[exchanges[0] + 1]
 
 
+def test_rebalance_briefs_shuffle_the_holdings_once(spark, sf0001):
+    """Budget, listed positions and most-held tickers share one table of positions."""
+    df = briefs.rebalance_brief(spark, sf0001)
+    df.collect()
+    lines = [line.lstrip(" :+-") for line in plan_text(df).partition("Initial Plan")[0].splitlines()]
+    assert sum(line.startswith("FileScan parquet [portfolio_id") and "value" in line for line in lines) == 1
+    assert sum(line.startswith("Exchange hashpartitioning(portfolio_id") for line in lines) == 3
+    assert sum(line.startswith("ReusedExchange [portfolio_id") for line in lines) == 1
+
+
 def test_snapshots_become_daily_sums_before_they_meet_by_fund(spark, sf0001):
     """A fund with a third of all snapshots reaches one task as one row per day."""
     lines = [line.lstrip(" :+-") for line in plan_text(funds.decayed_fund_metrics(spark, sf0001)).splitlines()]
