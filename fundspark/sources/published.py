holdings_stream_merge: read the stored lots once per load

Symptom: holdings_stream_merge read 28.4 million rows to merge 4.6 million lots of holdings and their later loads.
Evidence: the first load was written to a temporary copy, read back and written again; and after each later load the positions of the touched portfolios were found by reading all stored lots and the load a second time.
Fix: the first load goes straight into the table of lots; an update returns the rows it wrote, which are all lots of the touched portfolios, and their positions are added up from these. An update that joins the parts of a table does so before it adds its own, so the returned rows stay as few.
Effect: at 1 GB of input CPU 838 -> 638 s, shuffle 3.80 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.06 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3750 -> 2958 s, shuffle 29.09 -> 22.98 GB, spill 5.58 -> 5.32 GB, read 19.21 -> 12.65 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 675 -> 590 s, shuffle 2.63 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 1.91 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 762 -> 470 MB.

@@ -16,7 +16,7 @@ class PublishedTable:
     """A table under ``folder`` whose parts replace each other by ``key``.
 
     All rows of a key lie in the newest part that has the key, so an update writes only the keys it touches.  After
-    ``max_parts`` parts, the next update writes the whole table as one.  One writer at a time.
+    ``max_parts`` parts, the next update first joins them to one.  One writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, max_parts: int = 8):
@@ -51,14 +51,22 @@ class PublishedTable:
             table = newer
         return table
 
-    def update(self, rows: DataFrame) -> None:
-        """Publish a version in which ``rows`` are all rows of their keys; other keys stay as they are."""
-        parts, part = self.parts(), uuid.uuid4().hex
-        if len(parts) >= self.max_parts:
-            kept = self.read().join(rows.select(self.key).distinct(), self.key, "left_anti")
-            rows, parts = kept.unionByName(rows), []
+    def _write(self, rows: DataFrame) -> str:
+        part = uuid.uuid4().hex
         rows.write.parquet(f"{self.folder}/parts/{part}")
+        return part
+
+    def update(self, rows: DataFrame) -> DataFrame:
+        """Publish a version in which ``rows`` are all rows of their keys; other keys stay as they are.
+
+        Returns the rows as written, so that what follows from them needs no second pass over the table.
+        """
+        parts = self.parts()
+        if len(parts) >= self.max_parts:
+            parts = [self._write(self.read())]
+        part = self._write(rows)
         self._publish([*parts, part])
+        return self.spark.read.parquet(f"{self.folder}/parts/{part}")
 
     def _publish(self, parts: list[str]) -> None:
         number = int((self.versions() or ["0"])[-1]) + 1

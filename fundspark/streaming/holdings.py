@@ -25,21 +25,21 @@ def lots_table(spark: SparkSession, out_dir: str) -> PublishedTable:
     return PublishedTable(spark, f"{out_dir}/lots", "portfolio_id")
 
 
-def apply_lots(table: PublishedTable, lots: DataFrame) -> None:
+def apply_lots(table: PublishedTable, lots: DataFrame) -> DataFrame | None:
     """Merge lots with ``loaded_at`` into the table: only the portfolios they touch are read further and written.
 
-    Merging is a union of sets, so loads may come in any order and more than once.
+    Merging is a union of sets, so loads may come in any order and more than once.  Returns all current lots of the
+    touched portfolios, or None if there are no lots to merge.
     """
+    if lots.isEmpty():
+        return None
     fresh = distinct_lots(lots.select("portfolio_id", normalize_ticker("ticker").alias("ticker"), "value", "loaded_at"))
+    stored = table.read()
+    if stored is None:
+        return table.update(fresh)
     with stored_for_block(fresh, "lots") as batch:
-        if batch.isEmpty():
-            return
-        stored = table.read()
-        if stored is None:
-            table.update(batch)
-            return
         touched = stored.join(batch.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
-        table.update(distinct_lots(touched.unionByName(batch)))
+        return table.update(distinct_lots(touched.unionByName(batch)))
 
 
 def current_positions(lots: DataFrame) -> DataFrame:
@@ -55,23 +55,14 @@ def start_holdings_stream(spark: SparkSession, source_dir: str, out_dir: str, fi
     positions = PublishedTable(spark, f"{out_dir}/positions", "portfolio_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        apply_lots(table, batch)
-        write_positions(table, positions, batch)
+        touched = apply_lots(table, batch)
+        if touched is not None:  # later lots without a portfolio change no position
+            positions.update(current_positions(touched.where("portfolio_id IS NOT NULL")))
 
     return (read_loads(spark, source_dir, "holdings_loads", files_glob, files_per_batch).writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{out_dir}/_progress").trigger(availableNow=True).start())
 
 
-def write_positions(table: PublishedTable, positions: PublishedTable, touched: DataFrame | None = None) -> None:
-    """Publish the positions of the portfolios in ``touched`` (by default all) from their current lots."""
-    lots = table.read()
-    if lots is None:
-        return
-    if touched is not None:
-        lots = lots.join(touched.select("portfolio_id").distinct(), "portfolio_id", "left_semi")
-    positions.update(current_positions(lots))
-
-
 def holdings_stream_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current positions after the first load (``holdings``) and all later ones (``holdings_loads*.parquet``).
 
@@ -83,7 +74,9 @@ def holdings_stream_merge(spark: SparkSession, tables_dir: str, out_dir: str | N
     table, positions = lots_table(spark, out), PublishedTable(spark, f"{out}/positions", "portfolio_id")
     if not positions.versions():
         apply_lots(table, read_table(spark, tables_dir, "holdings").withColumn("loaded_at", F.lit(None).cast("timestamp")))
-        write_positions(table, positions)
+        lots = table.read()
+        if lots is not None:
+            positions.update(current_positions(lots))
     run_available(start_holdings_stream(spark, tables_dir, out))
     merged = positions.read()
     if merged is None:  # neither load has a row

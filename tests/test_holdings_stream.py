@@ -72,3 +72,37 @@ def test_a_stop_while_writing_leaves_the_last_version(spark, scratch):
     with pytest.raises(Exception, match="stopped"):
         table.update(broken)
     assert rows(table.read()) == {(1, 1)} and len(table.versions()) == 1
+
+
+def test_a_first_load_is_stored_once(spark, scratch, monkeypatch):
+    table = holdings.lots_table(spark, scratch)
+    with monkeypatch.context() as m:
+        m.setattr(holdings, "stored_for_block", None)  # no copy beside the table
+        assert rows(holdings.apply_lots(table, spark.createDataFrame(LOADS[0], SCHEMA))) == set(LOADS[0])
+    assert holdings.apply_lots(table, spark.createDataFrame([], SCHEMA)) is None and len(table.versions()) == 1
+
+
+def test_positions_after_a_load_need_only_the_lots_it_touched(spark, scratch):
+    """Also when the update joins the table's parts."""
+    table = holdings.lots_table(spark, scratch)
+    table.max_parts = 2
+    for _ in range(4):
+        for load in LOADS:
+            touched = rows(holdings.apply_lots(table, spark.createDataFrame(load, SCHEMA)))
+            assert touched == {r for r in rows(table.read()) if r[0] in {lot[0] for lot in load}}
+    assert rows(holdings.current_positions(table.read())) == WANT
+
+
+def test_lots_without_a_portfolio_and_empty_loads(spark, scratch):
+    """Such lots make positions if they come with the first load; later ones change none."""
+    def save(lots, name):
+        df = spark.createDataFrame(lots, SCHEMA)
+        (df.drop("loaded_at") if name == "holdings" else df).write.parquet(f"{scratch}/in/{name}.parquet")
+
+    save([(None, "AAA", 1.0, None), (1, None, 2.0, None), (1, None, 2.0, None), (2, "BBB", 3.0, None)], "holdings")
+    save([], "holdings_loads")
+    want = {(None, "AAA", 1.0, 1, None), (1, None, 2.0, 1, None), (2, "BBB", 3.0, 1, None)}
+    assert rows(holdings.holdings_stream_merge(spark, f"{scratch}/in", f"{scratch}/out")) == want
+    save([(None, "AAA", 5.0, DAY[1]), (1, None, 4.0, DAY[1])], "holdings_loads-2")
+    want = want - {(1, None, 2.0, 1, None)} | {(1, None, 6.0, 2, DAY[1])}
+    assert rows(holdings.holdings_stream_merge(spark, f"{scratch}/in", f"{scratch}/out")) == want
